@@ -70,6 +70,7 @@ def build_range_index(
     shift: int | None = None,
     buckets_per_rule: int = 4,
     max_broadcast_rows: int = 1_000_000,
+    max_index_rows: int = 200_000_000,
 ) -> RangeIndex:
     """Explode ``rules`` (start <= end, BIGINT bounds) over address buckets.
 
@@ -91,6 +92,11 @@ def build_range_index(
     if not 0 <= shift <= MAX_SHIFT:
         raise ValueError(f"shift must be in [0, {MAX_SHIFT}]")
     bound = 2 * n + math.ceil(span / float(2**shift))
+    if bound > max_index_rows:
+        raise ValueError(
+            f"shift {shift} would explode {n} rules into up to {bound} buckets; "
+            "use a wider shift or let it be chosen from the rules"
+        )
     buckets = ranged.select(
         "*",
         F.explode(

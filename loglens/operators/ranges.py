@@ -74,13 +74,15 @@ def build_range_index(
 ) -> RangeIndex:
     """Explode ``rules`` (start <= end, BIGINT bounds) over address buckets.
 
-    Runs one small aggregate over the rules to size the buckets.
+    Runs one small aggregate over the rules to size the buckets.  The rules
+    are cached (they are a bounded reference table) so sizing, validation and
+    the broadcast read them once; a lost cache block is rebuilt from lineage.
     """
     ranged = rules.select(
         F.col(start).cast("bigint").alias(RULE_START),
         F.col(end).cast("bigint").alias(RULE_END),
         *[F.col(c) for c in payload],
-    )
+    ).persist()
     stats = ranged.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col(RULE_END).cast("double") - F.col(RULE_START).cast("double")).alias("span"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.addresses import ip_number, pipe_field
+from loglens.functions.addresses import pipe_field, with_address_number
 
 ADDRESS_FIELD = 1
 
@@ -15,12 +15,13 @@ def with_ip_number(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     Strict mode fails the job on the first line without a well-formed address.
     """
-    number = ip_number(pipe_field("value", ADDRESS_FIELD))
+    numbered = with_address_number(lines.select("value"), pipe_field("value", ADDRESS_FIELD))
     if strict:
-        number = F.when(number.isNotNull(), number).otherwise(
+        checked = F.when(F.col("ip_num").isNotNull(), F.col("ip_num")).otherwise(
             F.raise_error(F.concat(F.lit("malformed log line: "), F.col("value")))
         ).cast("bigint")
-    return lines.select("value", number.alias("ip_num"))
+        return numbered.select("value", checked.alias("ip_num"))
+    return numbered
 
 
 def address_texts(lines: DataFrame) -> DataFrame:
@@ -30,4 +31,4 @@ def address_texts(lines: DataFrame) -> DataFrame:
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
     """Every line occurrence whose client address is missing or malformed."""
-    return lines.where(ip_number(pipe_field("value", ADDRESS_FIELD)).isNull()).select("value")
+    return with_ip_number(lines).where(F.col("ip_num").isNull()).select("value")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.addresses import pipe_fields
 from loglens.functions.records import strict_long
 
 MIN_FIELDS = 7
@@ -18,7 +19,7 @@ START_FIELD, END_FIELD, PROVINCE_FIELD = 2, 3, 6
 
 
 def _with_rule_parts(lines: DataFrame) -> DataFrame:
-    fields = F.split(F.col("value"), r"\|", -1)
+    fields = pipe_fields("value")
     start = strict_long(F.get(fields, START_FIELD))
     end = strict_long(F.get(fields, END_FIELD))
     valid = (F.size(fields) >= MIN_FIELDS) & start.isNotNull() & end.isNotNull() & (start <= end)

@@ -28,13 +28,15 @@ def register_range_function(
     label: str = "province",
     default: str = UNKNOWN_LABEL,
     max_rules: int = 5_000_000,
+    count: int | None = None,
 ):
     """Register ``name(key BIGINT) -> STRING`` as a session SQL function.
 
     ``rules`` must be disjoint closed ranges.  A key inside a range gets its
-    label; other keys, and NULL, get ``default``.  Returns the UDF object.
+    label; other keys, and NULL, get ``default``.  Pass ``count`` when the
+    number of rules is already known.  Returns the UDF object.
     """
-    count = rules.count()
+    count = rules.count() if count is None else count
     if count > max_rules:
         raise ValueError(
             f"{count} rules exceed max_rules={max_rules}; use the range join instead"

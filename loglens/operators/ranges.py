@@ -38,8 +38,13 @@ class OverlappingRulesError(ValueError):
 
 @dataclass(frozen=True)
 class RangeIndex:
-    """Rules exploded over address buckets, ready to be joined against."""
+    """Rules exploded over address buckets, ready to be joined against.
 
+    ``rules`` holds the cached distinct rules (``_rule_start``, ``_rule_end``
+    and the payload columns).
+    """
+
+    rules: DataFrame
     buckets: DataFrame
     shift: int
     rule_count: int
@@ -106,6 +111,7 @@ def build_range_index(
         ).alias(BUCKET),
     )
     return RangeIndex(
+        rules=ranged,
         buckets=buckets,
         shift=shift,
         rule_count=n,

@@ -138,11 +138,12 @@ def province_hit_lines(log_lines: DataFrame, index: RangeIndex) -> DataFrame:
 LOG_VIEW = "access_log"
 PROVINCE_FUNCTION = "ip_province"
 
-# Hits per province in SQL: the lookup function runs once per distinct address
-# (the inner aggregate), then counts are summed per function result.
+# Hits per province in SQL, grouped by the lookup function's result.  The
+# function runs in Arrow batches inside the scan's tasks, and the partial count
+# leaves at most one row per label per task for the shuffle.
 PROVINCE_HITS_STATEMENT = f"""
-SELECT {PROVINCE_FUNCTION}(ip_num) AS province, CAST(SUM(n) AS BIGINT) AS counts
-FROM (SELECT ip_num, COUNT(*) AS n FROM {LOG_VIEW} GROUP BY ip_num)
+SELECT {PROVINCE_FUNCTION}(ip_num) AS province, COUNT(*) AS counts
+FROM {LOG_VIEW}
 GROUP BY {PROVINCE_FUNCTION}(ip_num)
 ORDER BY counts DESC, province ASC
 """
@@ -157,9 +158,13 @@ def register_log_and_function(
     spark: SparkSession, rule_lines: DataFrame, log_lines: DataFrame
 ) -> None:
     """Register the parsed log as a session view and the lookup as a SQL function."""
-    rules = parse_rules(rule_lines)
-    assert_disjoint(build_range_index(rules))
-    register_range_function(spark, rules, name=PROVINCE_FUNCTION)
+    from loglens.operators.ranges import RULE_END, RULE_START
+
+    index = rule_index(rule_lines)
+    register_range_function(
+        spark, index.rules, name=PROVINCE_FUNCTION, start=RULE_START, end=RULE_END,
+        count=index.rule_count,
+    )
     with_ip_number(log_lines).createOrReplaceTempView(LOG_VIEW)
 
 

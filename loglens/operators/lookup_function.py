@@ -2,7 +2,7 @@
 
 SQL functions cannot run a join, so the sorted rules travel to the executors
 as a broadcast variable and each Arrow batch of keys is answered with one
-vectorized ``searchsorted``.  The rules are a bounded reference table; their
+vectorized ``searchsorted``.  The rules are a bounded lookup table; their
 count is checked against ``max_rules`` before anything is collected.  The
 range join in :mod:`loglens.operators.ranges` is the path for tables beyond
 that bound.

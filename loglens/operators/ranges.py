@@ -80,7 +80,7 @@ def build_range_index(
     """Explode ``rules`` (start <= end, BIGINT bounds) over address buckets.
 
     Runs one small aggregate over the rules to size the buckets.  The rules
-    are cached (they are a bounded reference table) so sizing, validation and
+    are cached (they are a bounded lookup table) so sizing, validation and
     the broadcast read them once; a lost cache block is rebuilt from lineage.
     """
     ranged = rules.select(

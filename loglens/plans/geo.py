@@ -2,7 +2,7 @@
 
 Plan shape at scale: the log (the big, growing table) is scanned once and
 joined map-side against the broadcast bucket index of the rules (a bounded
-reference table), so no log row is shuffled for the lookup.  Counts per label
+lookup table), so no log row is shuffled for the lookup.  Counts per label
 combine map-side before a shuffle of at most (tasks x labels) rows.  Jobs that
 need one row per distinct address aggregate first, so the hot address reaches
 the shuffle as one partial count per task.
@@ -64,6 +64,32 @@ def province_hits_from_files(
     return province_hits(read_lines(spark, log_path), index, strict=strict)
 
 
+TIMESTAMP_DIGITS = 17  # field 0 of a log line: yyyyMMddHHmmssSSS, UTC
+
+
+def log_timestamp(line: str = "value") -> F.Column:
+    """Field 0 as a timestamp (second precision), NULL unless it is a valid yyyyMMddHHmmssSSS."""
+    from loglens.functions.addresses import pipe_field
+
+    text = pipe_field(line, 0)
+    seconds = F.try_to_timestamp(F.substring(text, 1, 14), F.lit("yyyyMMddHHmmss"))
+    return F.when(text.rlike(rf"\A[0-9]{{{TIMESTAMP_DIGITS}}}\z"), seconds)
+
+
+def province_hits_by_hour(log_lines: DataFrame, index: RangeIndex) -> DataFrame:
+    """``hour, province, count``: log lines per hour of their timestamp and label.
+
+    ``hour`` is NULL for lines whose field 0 is not a valid timestamp, so the
+    counts still sum to the number of lines.
+    """
+    located = range_join(
+        with_ip_number(log_lines).select("ip_num", F.date_trunc("hour", log_timestamp()).alias("hour")),
+        "ip_num",
+        index,
+    )
+    return located.groupBy("hour", label().alias("province")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def salted_province_hits(log_lines: DataFrame, index: RangeIndex, salts: int = 4) -> DataFrame:
     """Hits per province through a two-stage salted count; equals :func:`province_hits`."""
     located = locate_lines(log_lines, index)
@@ -217,6 +243,12 @@ def address_labels_sql_from_tables(spark: SparkSession, folder: str) -> DataFram
     return address_labels_sql(spark, rules, log)
 
 
+def province_hits_by_hour_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per hour and province over the line tables."""
+    rules, log = _tables(spark, folder)
+    return province_hits_by_hour(log, rule_index(rules))
+
+
 def salted_province_hits_from_tables(spark: SparkSession, folder: str, salts: int = 4) -> DataFrame:
     """Hits per province through a salted two-stage count."""
     rules, log = _tables(spark, folder)

@@ -182,3 +182,10 @@ WITH {RULES_CTE}, {LOG_CTE}
 SELECT '(' || province || ',' || CAST(count(*) AS VARCHAR) || ')' AS line
 FROM located GROUP BY province
 """
+
+PROVINCE_HITS_BY_HOUR = f"""
+WITH {RULES_CTE}, {LOG_CTE}
+SELECT CAST(date_trunc('hour', try_strptime(split_part(value, '|', 1), '%Y%m%d%H%M%S%g')) AS TIMESTAMP) AS hour,
+       province, CAST(count(*) AS BIGINT) AS count
+FROM located GROUP BY 1, 2
+"""

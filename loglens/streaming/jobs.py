@@ -216,3 +216,37 @@ def run_to_end(query: StreamingQuery, timeout: float | None = None) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+
+
+def run_socket_word_count(
+    spark: SparkSession,
+    host: str,
+    port: int,
+    sink: str,
+    checkpoint: str,
+    preview_sink: str | None = None,
+) -> StreamingQuery:
+    """Entry point: per-batch word counts of a text socket, 5-second batches, until stopped."""
+    from loglens.sources.streams import socket_lines
+
+    return start_socket_word_count(socket_lines(spark, host, port), sink, checkpoint,
+                                   FIVE_SECONDS, preview_sink=preview_sink)
+
+
+def run_kafka_record_echo(
+    spark: SparkSession,
+    brokers: str,
+    topics: list[str],
+    group: str,
+    sink: str,
+    checkpoint: str,
+) -> StreamingQuery:
+    """Entry point: echo subscribed Kafka records as 'key value' in 5-second batches, until stopped.
+
+    Reading starts at the earliest offset; afterwards the checkpoint records
+    progress, only once each batch's output is written.
+    """
+    from loglens.sources.streams import kafka_records
+
+    records = kafka_records(spark, brokers, topics, group=group)
+    return start_record_echo(records, sink, checkpoint, FIVE_SECONDS, topics=topics)

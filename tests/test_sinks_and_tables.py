@@ -89,3 +89,17 @@ def test_users_to_catalog_table(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(i, f"n{i}" if i % 3 else None) for i in range(20)]
     with pytest.raises(Exception):
         create_table(spark, name, "id BIGINT, name STRING")
+
+
+def test_collection_source_to_single_file(spark, scratch):
+    from loglens.sources.text import lines_from_values
+    from loglens.plans.words import lines_to_single_file
+
+    values = ["FM", "FFM", "DEEPFM", "NFM", "DIN", "DIEN"]
+    staged = os.path.join(scratch, "staged")
+    lines_from_values(spark, values, 1).write.text(staged)
+    out = os.path.join(scratch, "one")
+    rows = lines_to_single_file(spark, read_lines(spark, staged), out).collect()
+    assert [(r.pos, r.line) for r in rows] == list(enumerate(values))
+    with pytest.raises(Exception):
+        lines_to_single_file(spark, read_lines(spark, staged), out)

@@ -33,9 +33,22 @@ def sort_columns(rule: Rule) -> list[Column]:
     return cols
 
 
+TIE_BREAK = "_tie"
+
+
 def sort_by(df: DataFrame, rule: Rule) -> DataFrame:
-    """Globally sort ``df`` by the rule (range-partitioned sort across tasks)."""
-    return df.orderBy(*sort_columns(rule))
+    """Globally sort ``df`` by the rule (range-partitioned sort across tasks).
+
+    A per-row id is the last sort key.  Rows tied on the rule may come in any
+    order, but without it the range partitioner would send every row of one
+    hot key to a single task; with it the tie is split across tasks.
+    """
+    return with_tie_break(df).orderBy(*sort_columns(rule), F.col(TIE_BREAK)).drop(TIE_BREAK)
+
+
+def with_tie_break(df: DataFrame) -> DataFrame:
+    """Add ``_tie``: a per-row id, stable for a given input partitioning."""
+    return df.select("*", F.monotonically_increasing_id().alias(TIE_BREAK))
 
 
 def top_k(df: DataFrame, rule: Rule, k: int, rank: str = "rank") -> DataFrame:

@@ -33,7 +33,8 @@ def with_file_positions(scan: DataFrame, pos: str = "pos") -> DataFrame:
         "_file", "_block", "_first",
         F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"),
     )
-    joined = tagged.join(F.broadcast(offsets), ["_file", "_block"])
+    # One row per file split: adaptive execution broadcasts it when it is small.
+    joined = tagged.join(offsets, ["_file", "_block"])
     return joined.select(
         (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint").alias(pos),
         *[F.col(c) for c in scan.columns],

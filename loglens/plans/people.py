@@ -30,8 +30,10 @@ def sort_self_ordered(people: DataFrame) -> DataFrame:
 
 def sort_by_derived_key(people: DataFrame, key: list[Column] | None = None) -> DataFrame:
     """Sort by key expressions computed from part of the row; the key is not output."""
+    from loglens.operators.ordering import TIE_BREAK, with_tie_break
+
     key = key if key is not None else [F.col("fv").desc_nulls_last(), F.col("age").asc_nulls_last()]
-    return people.orderBy(*key).select("name", "age", "fv")
+    return with_tie_break(people).orderBy(*key, F.col(TIE_BREAK)).select("name", "age", "fv")
 
 
 def sort_by_rule(people: DataFrame, rule: Rule = BY_FV_DESC_AGE_ASC) -> DataFrame:
@@ -51,8 +53,11 @@ def sorted_people_to_file(
 
     Returns ``pos, text``: the file's lines read back in file order.
     """
-    order = sort_columns((*rule, ("name", "asc")))
-    write_single_file(with_text(people).select("text", "fv", "age", "name"), path, order=order)
+    from loglens.operators.ordering import TIE_BREAK, with_tie_break
+
+    order = [*sort_columns((*rule, ("name", "asc"))), F.col(TIE_BREAK)]
+    rows = with_tie_break(with_text(people)).select("text", "fv", "age", "name", TIE_BREAK)
+    write_single_file(rows, path, order=order)
     return read_back_in_order(spark, path, name="text")
 
 

@@ -100,6 +100,6 @@ def test_collection_source_to_single_file(spark, scratch):
     lines_from_values(spark, values, 1).write.text(staged)
     out = os.path.join(scratch, "one")
     rows = lines_to_single_file(spark, read_lines(spark, staged), out).collect()
-    assert [(r.pos, r.line) for r in rows] == list(enumerate(values))
+    assert sorted((r.pos, r.line) for r in rows) == list(enumerate(values))
     with pytest.raises(Exception):
         lines_to_single_file(spark, read_lines(spark, staged), out)

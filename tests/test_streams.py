@@ -116,3 +116,18 @@ def test_province_stream_equals_batch(spark, scratch):
     batch = {r.province: r["count"] for r in province_hits(lines_df(spark, log_values), index).collect()}
     assert streamed == batch
     assert sorted(r.value for r in spark.read.parquet(lines_sink).collect()) == sorted(log_values)
+
+
+def test_socket_source_declares_arrival_and_line(spark):
+    from loglens.sources.streams import socket_lines
+
+    df = socket_lines(spark, "localhost", 9)  # declared only; never started, so nothing connects
+    assert df.isStreaming and df.columns == ["arrived_at", "value"]
+
+
+def test_kafka_replay_schema_matches_the_source(spark, scratch):
+    from loglens.plans.messages import echo_lines
+
+    stream = replay(spark, scratch, KAFKA_SCHEMA)
+    assert stream.isStreaming
+    assert echo_lines(stream).columns == ["topic", "partition", "offset", "line"]

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglens import UNKNOWN_LABEL
 from loglens.operators.lookup_function import register_range_function

@@ -53,8 +53,13 @@ class RangeIndex:
     payload: tuple[str, ...]
 
     def side(self) -> DataFrame:
-        """The bucket table, with a broadcast hint when its size bound allows it."""
-        return F.broadcast(self.buckets) if self.broadcast else self.buckets
+        """The bucket table, hinted for a broadcast or for a sort-merge join.
+
+        Beyond the broadcast bound the merge hint keeps adaptive execution from
+        turning the join into a broadcast at run time: compressed shuffle
+        bytes can look small while the in-memory hash table would not be.
+        """
+        return F.broadcast(self.buckets) if self.broadcast else self.buckets.hint("merge")
 
 
 def choose_shift(rule_count: int, total_span: float, buckets_per_rule: int) -> int:

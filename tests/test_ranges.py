@@ -146,3 +146,35 @@ def test_locate_and_count_from_lines(spark):
     assert len(located) == 7
     counts = {r.province: r["count"] for r in province_hits(log, index).collect()}
     assert counts == {"A": 2, "B": 1, "": 1, UNKNOWN_LABEL: 3}
+
+
+def random_disjoint_rules(rng, count):
+    """Made-up disjoint ranges with gaps, over a signed 64-bit span."""
+    points = set()
+    while len(points) < 2 * count:
+        points.add(rng.randrange(-(1 << 62), 1 << 62))
+    points = sorted(points)
+    return [(points[2 * i], points[2 * i + 1] if rng.random() < 0.8 else points[2 * i], f"p{i % 5}")
+            for i in range(count)]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_range_join_equals_brute_force(spark, seed):
+    rng = random.Random(seed)
+    rules = random_disjoint_rules(rng, rng.randrange(1, 40))
+    probes = [rng.choice([s, e, s - 1, e + 1, (s + e) // 2]) for s, e, _ in rules]
+    probes += [rng.randrange(-(1 << 63), 1 << 63) for _ in range(20)] + [None]
+    shift = rng.choice([None, 40, 50, 62])
+
+    def brute(k):
+        if k is None:
+            return None
+        hits = [p for s, e, p in rules if s <= k <= e]
+        return hits[0] if hits else None
+
+    index = assert_disjoint(build_range_index(rules_df(spark, rules), shift=shift))
+    got = range_join(probes_df(spark, probes), "ip_num", index).collect()
+    assert len(got) == len(probes)
+    assert sorted(((r.ip_num is None, r.ip_num or 0), r.province or "") for r in got) == sorted(
+        ((k is None, k or 0), brute(k) or "") for k in probes
+    )

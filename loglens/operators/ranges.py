@@ -152,6 +152,37 @@ def assert_disjoint(index: RangeIndex) -> RangeIndex:
     return index
 
 
+def with_inline_check(index: RangeIndex) -> RangeIndex:
+    """The same index whose bucket table fails the job that reads it if rules overlap.
+
+    The neighbour comparison is folded into the rule start column, which every
+    join needs, so the check runs inside the job that uses the index (no
+    separate validation job) and cannot be pruned away.
+    """
+    order = [F.col(RULE_START), F.col(RULE_END), *[F.col(c) for c in index.payload]]
+    w = Window.partitionBy(BUCKET).orderBy(*order)
+    prev_start, prev_end = F.lag(RULE_START).over(w), F.lag(RULE_END).over(w)
+    message = F.format_string(
+        "range rules overlap: [%s, %s] and [%s, %s]",
+        prev_start, prev_end, F.col(RULE_START), F.col(RULE_END),
+    )
+    checked_start = F.when(prev_end >= F.col(RULE_START), F.raise_error(message).cast("bigint")).otherwise(
+        F.col(RULE_START)
+    )
+    guarded = index.buckets.select(
+        checked_start.alias(RULE_START), RULE_END, *index.payload, BUCKET
+    )
+    return RangeIndex(
+        rules=index.rules,
+        buckets=guarded,
+        shift=index.shift,
+        rule_count=index.rule_count,
+        row_bound=index.row_bound,
+        broadcast=index.broadcast,
+        payload=index.payload,
+    )
+
+
 def overlapping_pairs(index: RangeIndex, payload: str = "province") -> DataFrame:
     """Every unordered pair of distinct rules whose closed ranges share a number.
 

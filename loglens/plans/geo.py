@@ -28,6 +28,7 @@ from loglens.operators.ranges import (
     build_range_index,
     overlapping_pairs,
     range_join,
+    with_inline_check,
 )
 from loglens.sources.access_log import address_texts, with_ip_number
 from loglens.sources.rules import parse_rules
@@ -35,9 +36,13 @@ from loglens.sources.text import read_lines
 
 
 def rule_index(rule_lines: DataFrame, strict: bool = False, **index_options) -> RangeIndex:
-    """Parse rule lines, bucket them for the range join and fail on overlaps."""
+    """Parse rule lines and bucket them for the range join.
+
+    Overlapping rules fail the job that reads the index (the check runs inside
+    that job).  Call :func:`assert_disjoint` to validate up front instead.
+    """
     rules = parse_rules(rule_lines, strict=strict)
-    return assert_disjoint(build_range_index(rules, **index_options))
+    return with_inline_check(build_range_index(rules, **index_options))
 
 
 def label(province_col: str = "province") -> F.Column:
@@ -186,7 +191,7 @@ def register_log_and_function(
     """Register the parsed log as a session view and the lookup as a SQL function."""
     from loglens.operators.ranges import RULE_END, RULE_START
 
-    index = rule_index(rule_lines)
+    index = assert_disjoint(build_range_index(parse_rules(rule_lines)))
     register_range_function(
         spark, index.rules, name=PROVINCE_FUNCTION, start=RULE_START, end=RULE_END,
         count=index.rule_count,

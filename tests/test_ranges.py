@@ -178,3 +178,12 @@ def test_range_join_equals_brute_force(spark, seed):
     assert sorted(((r.ip_num is None, r.ip_num or 0), r.province or "") for r in got) == sorted(
         ((k is None, k or 0), brute(k) or "") for k in probes
     )
+
+
+def test_jobs_fail_on_overlapping_rule_lines(spark):
+    rule_lines = lines_df(spark, [rule_line(10, 19, "A"), rule_line(15, 30, "B")])
+    log = lines_df(spark, ["t|0.0.0.12|x"])
+    with pytest.raises(Exception, match="overlap"):
+        province_hits(log, rule_index(rule_lines)).collect()
+    with pytest.raises(Exception, match="overlap"):
+        locate_lines(log, rule_index(rule_lines)).collect()

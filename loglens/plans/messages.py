@@ -69,12 +69,15 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_records_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribed topic records with text keys and values."""
     return decode_records(subscribed(_records(spark, folder)))
 
 
 def offset_ranges_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset range consumed per topic partition of the subscribed records."""
     return offset_ranges(subscribed(_records(spark, folder)))
 
 
 def key_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per message key over all topics, salted in two stages."""
     return key_counts(_records(spark, folder))

@@ -73,34 +73,42 @@ def _people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delimited_columns_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """People lines parsed into typed ``name, age, fv``."""
     return _people(spark, folder)
 
 
 def record_texts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every people record rendered as text."""
     return with_text(_people(spark, folder)).select("text")
 
 
 def rejected_people_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """People lines without a name, an integer age and an integer fv."""
     return rejected_people_lines(_people_lines(spark, folder))
 
 
 def sort_self_ordered_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """People with their text, fv descending then age ascending."""
     return sort_self_ordered(_people(spark, folder))
 
 
 def sort_by_derived_key_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """People sorted by a key derived from fv and age."""
     return sort_by_derived_key(_people(spark, folder))
 
 
 def sort_by_rule_from_tables(spark: SparkSession, folder: str, rule: Rule = BY_FV_DESC_AGE_ASC) -> DataFrame:
+    """People sorted by an ordering rule passed in (default fv desc, age asc)."""
     return sort_by_rule(_people(spark, folder), rule)
 
 
 def first_people_from_tables(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The first k people under the default rule, ranked."""
     return first_people(_people(spark, folder), k)
 
 
 def sorted_people_to_file_from_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rendered people in default order as one text file, read back with positions."""
     from loglens.session import scratch_path
 
     return sorted_people_to_file(spark, _people(spark, folder), output or scratch_path(spark, "people-sorted"))

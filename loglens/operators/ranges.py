@@ -230,7 +230,10 @@ def range_join(
     With disjoint rules a key lies in one bucket and at most one rule, so a
     left join keeps exactly one output row per input row; unmatched rows and
     NULL keys get NULL rule columns.  ``how='left_anti'`` keeps only rows that
-    no rule covers.
+    no rule covers.  Beyond the broadcast bound this is a sort-merge join on
+    the bucket; a bucket holding a large share of the rows is split by
+    adaptive execution's skew-join handling (on by default), which copies only
+    that bucket's slice of the index instead of salting the whole index.
     """
     rules = index.side()
     probe_bucket: Column = F.shiftright(df[key], index.shift)

@@ -73,12 +73,21 @@ TIMESTAMP_DIGITS = 17  # field 0 of a log line: yyyyMMddHHmmssSSS, UTC
 
 
 def log_timestamp(line: str = "value") -> F.Column:
-    """Field 0 as a timestamp (second precision), NULL unless it is a valid yyyyMMddHHmmssSSS."""
+    """Field 0 as a time-zone-free timestamp, NULL unless it is a valid yyyyMMddHHmmssSSS.
+
+    Built from its digit groups, so the result does not depend on the session
+    time zone.
+    """
     from loglens.functions.addresses import pipe_field
 
     text = pipe_field(line, 0)
-    seconds = F.try_to_timestamp(F.substring(text, 1, 14), F.lit("yyyyMMddHHmmss"))
-    return F.when(text.rlike(rf"\A[0-9]{{{TIMESTAMP_DIGITS}}}\z"), seconds)
+
+    def digits(start: int, length: int) -> F.Column:
+        return F.substring(text, start, length).cast("int")
+
+    seconds = F.concat(F.substring(text, 13, 2), F.lit("."), F.substring(text, 15, 3)).cast("decimal(5,3)")
+    stamp = F.try_make_timestamp_ntz(digits(1, 4), digits(5, 2), digits(7, 2), digits(9, 2), digits(11, 2), seconds)
+    return F.when(text.rlike(rf"\A[0-9]{{{TIMESTAMP_DIGITS}}}\z"), stamp)
 
 
 def province_hits_by_hour(log_lines: DataFrame, index: RangeIndex) -> DataFrame:

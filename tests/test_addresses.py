@@ -78,3 +78,24 @@ def test_no_python_in_address_plan(spark):
     df = lines_df(spark, ["t|1.2.3.4|x"])
     plan = plan_text(with_ip_number(df).where(F.col("ip_num") > 0))
     assert "EvalPython" not in plan and "ArrowEval" not in plan
+
+
+def test_log_timestamp_is_zone_free_and_strict(spark):
+    import datetime as dt
+
+    from loglens.plans.geo import log_timestamp
+
+    values = [
+        "20261102000250778|1.2.3.4",
+        "20261399000250778|x",  # month 13
+        "2026110200025077|x",  # 16 digits
+        "20261102000250778 1.2.3.4",
+        "-",
+        "",
+    ]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.t for r in lines_df(spark, values).select(log_timestamp().alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2026, 11, 2, 0, 2, 50, 778000), None, None, None, None, None]

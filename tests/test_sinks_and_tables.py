@@ -103,3 +103,19 @@ def test_collection_source_to_single_file(spark, scratch):
     assert sorted((r.pos, r.line) for r in rows) == list(enumerate(values))
     with pytest.raises(Exception):
         lines_to_single_file(spark, read_lines(spark, staged), out)
+
+
+def test_entry_points_read_text_files(spark, scratch):
+    from loglens import UNKNOWN_LABEL
+    from loglens.plans.geo import province_hits_from_files
+    from loglens.plans.words import word_count_from_files
+    from loglens.sources.text import lines_from_values
+
+    rules, logs, text = (os.path.join(scratch, n) for n in ("rules", "logs", "text"))
+    lines_from_values(spark, ["a|b|16777472|16778239|c|d|福建|e\r", "bad line"]).write.text(rules)
+    lines_from_values(spark, ["t|1.0.1.0|x", "t|1.0.3.255", "t|9.9.9.9|x", "t"], 2).write.text(logs)
+    lines_from_values(spark, ["a b a", "", "b  "], 2).write.text(text)
+    hits = {r.province: r["count"] for r in province_hits_from_files(spark, rules, logs).collect()}
+    assert hits == {"福建": 2, UNKNOWN_LABEL: 2}
+    counts = {r.word: r["count"] for r in word_count_from_files(spark, text).collect()}
+    assert counts == {"a": 2, "b": 2, "": 1}

@@ -90,6 +90,15 @@ def log_timestamp(line: str = "value") -> F.Column:
     return F.when(text.rlike(rf"\A[0-9]{{{TIMESTAMP_DIGITS}}}\z"), stamp)
 
 
+def log_hour(line: str = "value") -> F.Column:
+    """The hour of field 0 as a time-zone-free timestamp, NULL unless field 0 is valid."""
+    stamp = log_timestamp(line)
+    hour = F.try_make_timestamp_ntz(
+        F.year(stamp), F.month(stamp), F.dayofmonth(stamp), F.hour(stamp), F.lit(0), F.lit(0)
+    )
+    return F.when(stamp.isNotNull(), hour)
+
+
 def province_hits_by_hour(log_lines: DataFrame, index: RangeIndex) -> DataFrame:
     """``hour, province, count``: log lines per hour of their timestamp and label.
 
@@ -97,7 +106,7 @@ def province_hits_by_hour(log_lines: DataFrame, index: RangeIndex) -> DataFrame:
     counts still sum to the number of lines.
     """
     located = range_join(
-        with_ip_number(log_lines).select("ip_num", F.date_trunc("hour", log_timestamp()).alias("hour")),
+        with_ip_number(log_lines).select("ip_num", log_hour().alias("hour")),
         "ip_num",
         index,
     )

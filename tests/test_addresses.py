@@ -83,7 +83,7 @@ def test_no_python_in_address_plan(spark):
 def test_log_timestamp_is_zone_free_and_strict(spark):
     import datetime as dt
 
-    from loglens.plans.geo import log_timestamp
+    from loglens.plans.geo import log_hour, log_timestamp
 
     values = [
         "20261102000250778|1.2.3.4",
@@ -95,7 +95,8 @@ def test_log_timestamp_is_zone_free_and_strict(spark):
     ]
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = [r.t for r in lines_df(spark, values).select(log_timestamp().alias("t")).collect()]
+        rows = lines_df(spark, values).select(log_timestamp().alias("t"), log_hour().alias("h")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == [dt.datetime(2026, 11, 2, 0, 2, 50, 778000), None, None, None, None, None]
+    assert [r.t for r in rows] == [dt.datetime(2026, 11, 2, 0, 2, 50, 778000), None, None, None, None, None]
+    assert [r.h for r in rows] == [dt.datetime(2026, 11, 2, 0, 0), None, None, None, None, None]

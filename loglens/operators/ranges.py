@@ -21,7 +21,7 @@ neighbours inside each bucket finds every overlap without a global sort.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,15 +172,7 @@ def with_inline_check(index: RangeIndex) -> RangeIndex:
     guarded = index.buckets.select(
         checked_start.alias(RULE_START), RULE_END, *index.payload, BUCKET
     )
-    return RangeIndex(
-        rules=index.rules,
-        buckets=guarded,
-        shift=index.shift,
-        rule_count=index.rule_count,
-        row_bound=index.row_bound,
-        broadcast=index.broadcast,
-        payload=index.payload,
-    )
+    return replace(index, buckets=guarded)
 
 
 def overlapping_pairs(index: RangeIndex, payload: str = "province") -> DataFrame:

@@ -93,10 +93,14 @@ def build_range_index(
         F.col(end).cast("bigint").alias(RULE_END),
         *[F.col(c) for c in payload],
     ).persist()
+    unusable = F.col(RULE_START).isNull() | F.col(RULE_END).isNull() | (F.col(RULE_START) > F.col(RULE_END))
     stats = ranged.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col(RULE_END).cast("double") - F.col(RULE_START).cast("double")).alias("span"),
+        F.count(F.when(unusable, F.lit(1))).alias("unusable"),
     ).first()
+    if stats["unusable"]:
+        raise ValueError(f"{stats['unusable']} rules have a NULL bound or start above end")
     n = int(stats["n"])
     span = float(stats["span"] or 0.0)
     if shift is None:

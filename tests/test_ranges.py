@@ -89,6 +89,12 @@ def test_wide_signed_ranges_stay_bounded(spark):
     assert rows == {-(1 << 62): "neg", -1: "neg", 0: "pos", 1 << 62: "pos", (1 << 63) - 1: "top", -(1 << 63): None}
 
 
+@pytest.mark.parametrize("bad", [(50, 40, "Y"), (None, 40, "N")])
+def test_inverted_or_open_rules_are_rejected(spark, bad):
+    with pytest.raises(ValueError, match="start above end"):
+        build_range_index(rules_df(spark, RULES + [bad]))
+
+
 def test_too_narrow_explicit_shift_fails_fast(spark):
     with pytest.raises(ValueError, match="wider shift"):
         build_range_index(rules_df(spark, [(0, 1 << 40, "x")]), shift=0)

@@ -100,3 +100,48 @@ def test_log_timestamp_is_zone_free_and_strict(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.t for r in rows] == [dt.datetime(2026, 11, 2, 0, 2, 50, 778000), None, None, None, None, None]
     assert [r.h for r in rows] == [dt.datetime(2026, 11, 2, 0, 0), None, None, None, None, None]
+
+
+MASK = (1 << 64) - 1
+
+
+def reference_number(text):
+    """Plain-Python statement of the rule: trim spaces, drop trailing dots, fold in 64 bits."""
+    import re
+
+    if text is None:
+        return None
+    cleaned = text.strip(" ").rstrip(".")
+    if not re.fullmatch(r"-?[0-9]+(\.-?[0-9]+)*", cleaned):
+        return None
+    acc = 0
+    for part in cleaned.split("."):
+        value = int(part)
+        if not -(1 << 63) <= value < (1 << 63):
+            return None
+        acc = ((acc << 8) | (value & MASK)) & MASK
+    return acc - (1 << 64) if acc >= (1 << 63) else acc
+
+
+def test_ip_number_matches_reference_on_random_text(spark):
+    import random
+
+    rng = random.Random(5)
+    texts = []
+    for _ in range(600):
+        parts = []
+        for _ in range(rng.randrange(1, 13)):
+            digits = "".join(rng.choice("0123456789") for _ in range(rng.choice([1, 2, 3, 3, 19, 20, 22])))
+            parts.append(("-" if rng.random() < 0.1 else "") + digits)
+        text = ".".join(parts)
+        roll = rng.random()
+        if roll < 0.1:
+            text = " " + text + ". "
+        elif roll < 0.15:
+            text = text.replace(".", "..", 1)
+        elif roll < 0.2:
+            text = text + rng.choice(["x", "\t", "+1", "１"])
+        texts.append(text)
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select("t", ip_number("t").alias("n")).collect()
+    mismatches = [(r.t, r.n, reference_number(r.t)) for r in rows if r.n != reference_number(r.t)]
+    assert not mismatches, mismatches[:5]

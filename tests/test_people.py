@@ -73,3 +73,29 @@ def test_sort_columns_rejects_unknown_direction():
 
     with pytest.raises(ValueError):
         sort_columns((("fv", "up"),))
+
+
+def test_strict_integers_match_reference_on_random_text(spark):
+    import random
+    import re
+
+    from loglens.functions.records import strict_int, strict_long
+
+    def reference(text, signs, bits):
+        if text is None or not re.fullmatch(signs + r"[0-9]+", text):
+            return None
+        value = int(text)
+        return value if -(1 << (bits - 1)) <= value < (1 << (bits - 1)) else None
+
+    rng = random.Random(9)
+    texts = []
+    for _ in range(500):
+        digits = "".join(rng.choice("0123456789") for _ in range(rng.choice([1, 2, 9, 10, 11, 18, 19, 20])))
+        texts.append(rng.choice(["", "-", "+", " ", "--"]) + digits + rng.choice(["", "", "", " ", ".5", "x"]))
+    texts += ["2147483647", "2147483648", "-2147483648", "-2147483649", "9223372036854775807", "9223372036854775808",
+              "-9223372036854775808", "-0", "+0", "0007", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select(
+        "t", strict_int("t").alias("i"), strict_long("t").alias("l")
+    ).collect()
+    assert [r.i for r in rows] == [reference(r.t, "[+-]?", 32) for r in rows]
+    assert [r.l for r in rows] == [reference(r.t, "-?", 64) for r in rows]

@@ -131,3 +131,18 @@ def test_kafka_replay_schema_matches_the_source(spark, scratch):
     stream = replay(spark, scratch, KAFKA_SCHEMA)
     assert stream.isStreaming
     assert echo_lines(stream).columns == ["topic", "partition", "offset", "line"]
+
+
+def test_running_totals_with_rocksdb_state(spark, scratch):
+    src, sink, cp = (os.path.join(scratch, n) for n in ("src", "sink", "cp"))
+    add_batch(src, 0, ["a b a"])
+    add_batch(src, 1, ["a c"])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        for _ in range(2):  # the second run restarts on the same checkpoint and finds nothing new
+            jobs.run_to_end(jobs.start_running_word_count(replay(spark, src, SOCKET_LINE_SCHEMA), sink, cp, NOW))
+    finally:
+        spark.conf.set(key, previous)
+    assert {r.word: r["count"] for r in jobs.latest_totals(spark, sink, "word").collect()} == {"a": 3, "b": 1, "c": 1}

@@ -29,8 +29,10 @@ def write_pairs(pairs: DataFrame, key: str, count: str, path: str, max_files: in
 def write_single_file(lines: DataFrame, path: str, order: list[Column] | None = None) -> None:
     """Write rows as exactly one text file, in ``order`` when given.
 
-    The sort runs as a range-partitioned sort; the final single writer reads
-    the sorted partitions in order.
+    The rows are range-partitioned by the order (that shuffle runs in
+    parallel); ``coalesce(1)`` then makes one task sort each range in turn and
+    stream it to the file, so the output is in global order.  One file means
+    one writer, so this is for outputs that one task can write.
     """
     col = lines.columns[0]
     out = lines.orderBy(*order) if order else lines

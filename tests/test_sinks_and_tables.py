@@ -59,6 +59,7 @@ def test_jdbc_range_read_filters_in_database(spark):
     users.write.jdbc(url, "users", properties=DERBY)
     for partitions in (1, 2, 5):
         df = read_key_range(spark, url, "users", "id", 1, 3, partitions, DERBY)
+        assert df.rdd.getNumPartitions() == min(partitions, 3)  # Spark caps it at the key range width
         rows = sorted(tuple(r) for r in df.collect())
         assert rows == [(1, " B ", 11), (2, "c", None), (3, None, 13)]
     plan = plan_text(read_key_range(spark, url, "users", "id", 1, 3, 2, DERBY))

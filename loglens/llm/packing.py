@@ -9,6 +9,7 @@ along the dimension that has most room.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from loglens.llm.texts import documents
 END_ID = 1
 #: Token ids of words seen by this worker process, so that a common word is encoded once.
 _WORDS: dict[str, dict[str, bytes]] = {}
-_MOST_WORDS = 400_000
+_MOST_WORDS = 500_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -38,6 +39,10 @@ class Limits:
     waiting: int = 2048
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit integers.
 
@@ -53,21 +58,23 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [pack_ids(x.ids) for x in found]
 
     def __call__(self, text: str) -> bytes:
         if not text:
             return b""
-        words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        if len(words) == 1 or any(len(w) == 1 or w[1].isspace() for w in words[1:]):
-            return self._encode([text])[0]
+        first, *words = text.split(" ")
         known = self._known
-        if missing := list(set(words).difference(known)):
-            if len(known) + len(missing) > _MOST_WORDS:
-                known.clear()
-                missing = list(set(words))
-            known.update(zip(missing, self._encode(missing)))
-        return b"".join(map(known.__getitem__, words))
+        found = list(map(known.get, words))
+        if None in found:
+            missing = [k for k, ids in enumerate(found) if ids is None]
+            if any(not words[k] or words[k][0].isspace() for k in missing):  # the space joins others
+                return self._encode([text])[0]
+            for k, ids in zip(missing, self._encode([" " + words[k] for k in missing])):
+                found[k] = ids
+                if len(known) < _MOST_WORDS:  # frequent words come early; later ones are mostly rare
+                    known[words[k]] = ids
+        return b"".join([*self._encode([first] * bool(first)), *found])
 
 
 def cut(tokens: int, prompt: int, limits: Limits) -> Iterator[tuple[int, int, int]]:

@@ -7,18 +7,14 @@ postings of the window's other words, shifted by their offsets, meet there witho
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import ascii_lower, documents, hex_digest, split_words, whole_text
+from loglens.llm.texts import ascii_lower, documents, hex_digest, join_words, split_words, whole_text
 
 #: What separates words: ASCII characters other than digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
-#: Rows of terms or windows that are broadcast at a time: some 50 MB.
-BLOCK_ROWS = 200_000
 
 
 def words(text: Column | str) -> Column:
@@ -37,19 +33,6 @@ def windows(items: DataFrame, length: int = WINDOW) -> DataFrame:
     )
 
 
-def _join_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """``rows`` joined on ``term`` with each block of ``terms``, so that no broadcast is large.
-
-    ``rows`` holds every word of the corpus and is never shuffled.  One block is the usual case.
-    """
-    blocks = terms.count() // BLOCK_ROWS + 1
-    joined = [
-        rows.join(F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k)), "term")
-        for k in range(blocks)
-    ]
-    return reduce(DataFrame.unionByName, joined)
-
-
 def rarest_words(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """Adds ``term``, the phrase's word with the fewest occurrences in ``docs``, and its offset.
 
@@ -58,7 +41,7 @@ def rarest_words(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     places = phrases.select("item_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
     tokens = docs.select(F.explode(words("text")).alias("term"))
     terms = places.select("term").distinct().checkpoint()
-    counts = _join_terms(tokens, terms).groupBy("term").agg(F.count("*").alias("n"))
+    counts = join_words(tokens, terms, "term").groupBy("term").agg(F.count("*").alias("n"))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term"))
     return (
         places.join(counts, "term", "left").groupBy("item_id", "phrase").agg(rarest.alias("rarest"))
@@ -76,7 +59,7 @@ def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
         .select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "term"))
     )
-    return _join_terms(tokens, terms).select(
+    return join_words(tokens, terms, "term").select(
         "term", "doc_id", "text_hash", "position", first.alias("first"),
         F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around"))
 
@@ -93,7 +76,7 @@ def occurrences(docs: DataFrame, items: DataFrame, length: int = WINDOW, slack:
     start = F.col("position") - F.col("offset")
     here = F.when(start >= F.col("first"), F.slice("around", start - F.col("first") + 1, F.size("phrase")))
     return (
-        _join_terms(index, phrases)
+        join_words(index, phrases, "term")
         .withColumn("exact", F.coalesce(here == F.col("phrase"), F.lit(False)))
         .where(F.col("exact") | (F.size(F.array_except("phrase", "around")) == 0))
         .select("doc_id", "text_hash", "item_id", start.alias("start"), F.size("phrase").alias("length"), "exact")

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import string
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: White space that separates words: space, and tab to carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+#: Rows of a word list that are broadcast at a time: some 50 MB.
+BLOCK_ROWS = 200_000
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source, n_chars."""
@@ -45,3 +50,15 @@ def bind(value: Column, use) -> Column:
 def hex_digest(text: Column) -> Column:
     """SHA-256 of a string's UTF-8 bytes in lower-case hex."""
     return F.sha2(text.cast("binary"), 256)
+
+
+def join_words(rows: DataFrame, listed: DataFrame, on: str) -> DataFrame:
+    """``rows`` joined with a word list of any length, block by block, so that no broadcast is large.
+
+    ``rows`` holds every word of the corpus and is never shuffled.  One block is the usual case.
+    """
+    blocks = listed.count() // BLOCK_ROWS + 1
+    joined = [
+        rows.join(F.broadcast(listed.where(F.pmod(F.xxhash64(on), F.lit(blocks)) == k)), on) for k in range(blocks)
+    ]
+    return reduce(DataFrame.unionByName, joined)

@@ -9,7 +9,6 @@ along the dimension that has most room.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,9 +22,12 @@ from pyspark.sql import functions as F
 from loglens.llm.texts import documents
 
 END_ID = 1
-#: Token ids of words seen by this worker process, so that a common word is encoded once.
-_WORDS: dict[str, dict[str, bytes]] = {}
-_MOST_WORDS = 500_000
+#: How byte-level BPE cuts texts before merging.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Its vocabulary writes printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {
+    chr(256 + k): b for k, b in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -39,42 +41,26 @@ class Limits:
     waiting: int = 2048
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class WordEncoder:
-    """Token ids of whole texts as little-endian 32-bit integers.
-
-    The tokenizer never joins text across a space that stands before a visible
-    character, so a text's ids are those of its space-led words, one after another.
-    """
+class Encoder:
+    """Token ids of a text as little-endian 32-bit integers, special tokens of the file included."""
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known = _WORDS.setdefault(path, {})
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack_ids(x.ids) for x in found]
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(_BYTES.__getitem__, token)): k for token, k in vocabulary.items() if token not in self._special}
+        # The same vocabulary and ids at four times the speed.
+        self._plain = tiktoken.Encoding(path, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *words = text.split(" ")
-        known = self._known
-        found = list(map(known.get, words))
-        if None in found:
-            missing = [k for k, ids in enumerate(found) if ids is None]
-            if any(not words[k] or words[k][0].isspace() for k in missing):  # the space joins others
-                return self._encode([text])[0]
-            for k, ids in zip(missing, self._encode([" " + words[k] for k in missing])):
-                found[k] = ids
-                if len(known) < _MOST_WORDS:  # frequent words come early; later ones are mostly rare
-                    known[words[k]] = ids
-        return b"".join([*self._encode([first] * bool(first)), *found])
+        if any(token in text for token in self._special):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self._plain.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 def cut(tokens: int, prompt: int, limits: Limits) -> Iterator[tuple[int, int, int]]:
@@ -157,7 +143,7 @@ def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), prompt
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_path)
+        encode = Encoder(tokenizer_path)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
         for batch in batches:
             placed: list[tuple] = []

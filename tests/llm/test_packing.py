@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from loglens.llm.packing import END_ID, Limits, WordEncoder, cut, default_tokenizer, pack
+from loglens.llm.packing import END_ID, Limits, Encoder, cut, default_tokenizer, pack
 
 SCHEMA = "doc_id long, text string, prompt string, sequence_id string"
 
@@ -17,10 +17,10 @@ def tokenizer():
     return Tokenizer.from_file(default_tokenizer())
 
 
-def test_words_encode_as_whole_texts(tokenizer):
-    encode = WordEncoder(default_tokenizer())
+def test_ids_are_those_of_the_tokenizer(tokenizer):
+    encode = Encoder(default_tokenizer())
     rng = random.Random(5)
-    parts = ["a", "it's", " ", "  ", "\n", "\t", "é", "日本", "x1", "...", "'s", " ", "\0", "The", "!"]
+    parts = ["a", "it's", " ", "  ", "\n", "\t", "é", "日本", "x1", "...", "'s", " ", "\0", "The", "!", "<|endoftext|>"]
     for _ in range(2000):
         text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randint(0, 12)))
         assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text

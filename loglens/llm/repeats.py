@@ -1,7 +1,7 @@
 """Remove passages that occur earlier in the corpus, byte for byte and whatever their position.
 
 A suffix array would hold one entry a byte.  Here, as in induced sorting, only sampled suffixes are
-sorted, and the rest follow from them.  A sample is the least 16-byte hash within each window of
+sorted, and the rest follow from them.  A sample is the least 32-byte hash within each window of
 ``PASSAGE`` bytes, so equal windows have their sample at the same place.  The windows that share a
 sample form a segment.  Spark's sort (on disk where memory ends) brings equal samples together:
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loglens.llm.texts import documents
 
 PASSAGE = 100
-_SAMPLE = 16
+_SAMPLE = 32
 _PER_WINDOW = PASSAGE - _SAMPLE + 1
 _BLOCK = 1 << 20
 _PLACE_BITS = np.uint64(21)  # holds any position in a block and its last window
@@ -81,7 +81,7 @@ def _block(pieces: list[tuple]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
 
 def _mark(text: bytes) -> int:
     """Tells apart texts that share a doc_id."""
-    return zlib.crc32(text) & 0xFFFFFF
+    return zlib.crc32(text) & 0xFFFF
 
 
 def _places(mark: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -114,72 +114,87 @@ def _segments(rows: Iterator[tuple[int, bytes]]) -> Iterator[dict[str, np.ndarra
         docs, marks, begins = (np.array([p[k] for p in block], np.int64)[of] for k in range(3))
         count = last - first + 1
         yield {
-            "sample": sample[anchor[first]].view(np.int64),
+            "sample": (sample[anchor[first]] >> np.uint64(16)).view(np.int64),  # it only routes
             # first and last window overlap, so they cover the segment
             "content": _mix(_mix(whole[first], whole[last]), count.astype(np.uint64)).view(np.int64),
             "doc": docs, "place": _places(marks, begins + first - starts[of], count),
         }
 
 
-def _windows(rows: Iterator[tuple[int, bytes, list]]) -> Iterator[dict[str, np.ndarray]]:
-    """Every single window of the places listed with each text."""
-    def pieces():
-        for doc, text, listed in rows:
-            mark = _mark(text)
-            for sample, place in {(x["sample"], x["place"]) for x in listed}:
-                start, count = (place >> 7) & 0xFFFFFFFF, place & 127
-                if place >> 39 == mark:
-                    yield doc, mark, start, sample, text[start:start + count + PASSAGE - 1]
-
-    for block, starts, fits in _together(pieces()):
-        _, whole = hashes(np.frombuffer(b"".join(p[-1] for p in block), np.uint8).astype(np.uint64))
-        at = np.flatnonzero(fits)
-        of = np.searchsorted(starts, at, side="right") - 1
-        docs, marks, begins, samples = (np.array([p[k] for p in block], np.int64)[of] for k in range(4))
-        yield {"sample": samples, "content": whole[at].view(np.int64), "doc": docs,
-               "place": _places(marks, begins + at - starts[of], np.ones(len(at), np.int64))}
+def _contexts(rows: Iterator[tuple[int, bytes, list]]) -> Iterator[dict[str, list]]:
+    """The bytes behind the places listed with each text."""
+    for doc, text, listed in rows:
+        found = {"sample": [], "doc": [], "place": [], "data": []}
+        mark = _mark(text)
+        for sample, place in {(x["sample"], x["place"]) for x in listed if x["place"] >> 39 == mark}:
+            start, count = _start(place), place & 127
+            for column, value in zip(found.values(), (sample, doc, place, text[start:start + count + PASSAGE - 1])):
+                column.append(value)
+        yield found
 
 
-def _map_rows(rows: DataFrame, work) -> DataFrame:
-    schema = "sample long, content long, doc long, place long"
-    names = [field.split()[0] for field in schema.split(", ")]
+def _map_rows(rows: DataFrame, work, schema: str) -> DataFrame:
+    fields = [field.split() for field in schema.split(", ")]
+    types = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64()) for name, kind in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in work(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
-            yield pa.RecordBatch.from_arrays([pa.array(found[n]) for n in names], names)
+            yield pa.RecordBatch.from_pydict(found, types)
 
     return rows.mapInArrow(run, schema)
 
 
-def _seen_before(rows: DataFrame) -> Column:
+def _seen_before() -> Column:
     """Whether an earlier document or place has the same content."""
     order = Window.partitionBy("sample", "content").orderBy("doc", "place")
     return F.struct("doc", "place") != F.first(F.struct("doc", "place")).over(order)
 
 
-def repeated_places(texts: DataFrame) -> DataFrame:
-    """doc and place of all windows that occur earlier; ``texts`` has doc (never null) and data."""
+def repeated_segments(texts: DataFrame) -> DataFrame:
+    """By doc: ``places`` of segments that came before, and ``unclear`` ones to compare by window."""
     by_sample = Window.partitionBy("sample")
-    segments = _map_rows(texts, _segments)
-    sorted_ = (
-        segments.withColumn("repeat", _seen_before(segments))
+    return (
+        _map_rows(texts, _segments, "sample long, content long, doc long, place long")
+        .withColumn("repeat", _seen_before())
         .withColumn("mixed", F.min("content").over(by_sample) != F.max("content").over(by_sample))
-        .where("repeat OR mixed").select("doc", "place", "sample", "repeat").checkpoint()
+        .where("repeat OR mixed").groupBy("doc").agg(
+            F.collect_list(F.when(F.col("repeat"), F.col("place"))).alias("places"),
+            F.collect_list(F.when(~F.col("repeat"), F.struct("sample", "place"))).alias("unclear"),
+        )
     )
-    unclear = sorted_.where("NOT repeat").groupBy("doc").agg(F.collect_list(F.struct("sample", "place")).alias("listed"))
-    windows = _map_rows(texts.join(unclear, "doc").select("doc", "data", "listed"), _windows)
-    singles = windows.withColumn("repeat", _seen_before(windows)).where("repeat")
-    return sorted_.where("repeat").select("doc", "place").union(singles.select("doc", "place"))
 
 
-def _runs(text: bytes, places: list[int]) -> list[tuple[int, int]]:
-    """Maximal runs of bytes that the windows at ``places`` cover."""
+def repeated_windows(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """By doc: ``singles``, the unclear places with those of their windows that came before.
+
+    Only the bytes of unclear places are shuffled; their windows are told apart where they arrive.
+    """
+    unclear = segments.where(F.size("unclear") > 0).select("doc", "unclear")
+    contexts = _map_rows(texts.join(unclear, "doc").select("doc", "data", "unclear"), _contexts,
+                         "sample long, doc long, place long, data binary").repartition("sample")
+    each = F.explode(F.sequence(F.lit(0), F.length("data") - PASSAGE)).alias("at")
+    return (
+        contexts.select("sample", "doc", F.col("place").alias("segment"), "data", each)
+        .select("sample", "doc", "segment", "at", (F.col("segment") + F.col("at") * 128).alias("place"),
+                F.xxhash64(F.substring("data", F.col("at") + 1, F.lit(PASSAGE))).alias("content"))
+        .withColumn("repeat", _seen_before()).where("repeat")
+        .groupBy("sample", "doc", "segment").agg(F.collect_list(F.col("at").cast("byte")).alias("at"))
+        .groupBy("doc").agg(F.collect_list(F.struct("segment", "at")).alias("singles"))
+    )
+
+
+def _start(place: int) -> int:
+    return (place >> 7) & 0xFFFFFFFF
+
+
+def _runs(text: bytes, places: list[int], singles: list[dict]) -> list[tuple[int, int]]:
+    """Maximal runs of bytes that repeated windows cover."""
     mark, runs = _mark(text), []
-    for place in sorted(places):
-        if place >> 39 != mark:
-            continue
-        start = (place >> 7) & 0xFFFFFFFF
-        end = start + (place & 127) - 1 + PASSAGE
+    found = [(_start(p), _start(p) + (p & 127) - 1 + PASSAGE) for p in places if p >> 39 == mark]
+    for one in singles:
+        if one["segment"] >> 39 == mark:
+            found += [(_start(one["segment"]) + at, _start(one["segment"]) + at + PASSAGE) for at in one["at"]]
+    for start, end in sorted(found):
         if runs and start <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
         else:
@@ -199,7 +214,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     data = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))
     doc = F.coalesce(F.col("doc_id"), F.lit(-2**63))
     texts = docs.select(doc.alias("doc"), data.alias("data"))
-    places = repeated_places(texts).groupBy("doc").agg(F.collect_list("place").alias("places"))
+    segments = repeated_segments(texts).checkpoint()
+    windows = repeated_windows(texts, segments)
     schema = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
               "removed array<struct<start:long,end:long>>" + ", kept binary" * with_text)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -209,8 +225,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                runs = _runs(text, found or [])
+            for doc, text, places, singles in zip(*(c.to_pylist() for c in batch.columns)):
+                runs = _runs(text, places or [], singles or [])
                 edges = [0, *(edge for pair in runs for edge in pair), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 removed = [{"start": a, "end": b} for a, b in runs]
@@ -219,7 +235,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return texts.join(places, "doc", "left").select("doc", "data", "places").mapInArrow(run, schema)
+    found = texts.join(segments.select("doc", "places"), "doc", "left").join(windows, "doc", "left")
+    return found.select("doc", "data", "places", "singles").mapInArrow(run, schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Score documents with a linear model that learns from simple, fallible labellers.
 
-Each labeller votes bad, good or abstains.  Expectation-maximisation finds how accurate each one is
-from how they agree, without any true label, and gives every combination of votes its probability of
-being bad.  A logistic model over hashed words then learns these probabilities, so that it also judges
+Each labeller votes bad or good, or abstains; reviewers who have seen some documents are one of them.
+Expectation-maximisation finds how accurate each one is from how they agree, and gives every combination
+of votes its probability of being bad.  A logistic model over hashed words then learns these probabilities, so that it also judges
 texts on which all labellers abstain.
 """
 
@@ -30,67 +30,162 @@ BAD, GOOD, ABSTAIN = 1, 0, -1
 
 @dataclass(frozen=True)
 class Training:
-    """``documents`` bounds the sample that the linear model is fitted on."""
+    """``documents`` is the expected size of the sample that the linear model is fitted on."""
 
     documents: int = 20_000
-    features: int = 1 << 16
-    regularisation: float = 1e-4
+    features: int = 1 << 18
+    regularisation: float = 0.01
     iterations: int = 40
 
 
-def _word_list(text: Column) -> Column:
-    """Lower-case words of letters, and a few words that stand for a text's shape."""
-    return split_words(F.lower(text), r"[^\p{L}]+")
-
-
 def votes(docs: DataFrame) -> DataFrame:
-    """Adds ``votes``, an array with one vote of each labeller, and ``words``."""
+    """Adds ``votes``, an array with one vote of each labeller, and ``words``, what the scorer sees.
+
+    ``words`` holds the text's words in lower case, their stems, so that an inflected word is known by
+    others, and some that stand for the text's shape and the votes.
+    """
     text = whole_text("text")
 
     def share(part: Column, of: Column) -> Column:
         return part / F.greatest(of, F.lit(1))
 
-    shape = docs.withColumn("words", _word_list(text)).withColumn("_shape", bind(split_words(text, WHITE_SPACE), lambda w: F.struct(
-        F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct"))))
-    n = F.col("_shape.n")
-    symbols = share(F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>{}\[\]\\^~=_!]", "")), n)
-    capitals = share(F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}", "")), F.length(text))
-    variety = share(F.col("_shape.distinct"), n)
-    insulted = F.arrays_overlap("words", F.array(*map(F.lit, INSULTS)))
+    shape = (
+        docs.withColumn("_letters", split_words(F.lower(text), r"[^\p{L}]+"))
+        .withColumn("_words", bind(split_words(text, WHITE_SPACE), lambda w: F.struct(
+            F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct"))))
+        .withColumn("_n", F.col("_words.n"))
+        .withColumn("_symbols", share(F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>{}\[\]\\^~=_!]", "")), F.col("_n")))
+        .withColumn("_capitals", share(F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}", "")), F.length(text)))
+        .withColumn("_variety", F.when(F.col("_n") >= 50, F.col("_words.distinct") / F.col("_n")))
+    )
+    symbols, capitals, variety = F.col("_symbols"), F.col("_capitals"), F.col("_variety")
 
     def vote(bad: Column, good: Column) -> Column:
         return F.when(bad, BAD).when(good, GOOD).otherwise(ABSTAIN)
 
-    never = F.lit(False)
-    return shape.withColumn("votes", F.array(
-        vote(insulted, never),
-        vote(symbols > 0.5, symbols < 0.1),
-        vote(capitals > 0.5, capitals < 0.15),
-        vote((n >= 50) & (variety < 0.15), (n >= 50) & (variety > 0.3)),
-        vote(n == 0, n >= 20),
-    )).drop("_shape")
+    def level(name: str, value: Column) -> Column:
+        return F.concat(F.lit(name), F.coalesce(F.least(F.floor(value * 5), F.lit(5)), F.lit(-1)).cast("string"))
 
+    def stems(length: int) -> Column:
+        return F.transform(F.filter("_letters", lambda w: F.length(w) > length), lambda w: F.concat(F.left(w, F.lit(length)), F.lit("-")))
 
-def posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 100, prior: float = 0.1) -> dict[tuple[int, ...], float]:
+    levels = F.array(level("symbols:", symbols), level("capitals:", capitals), level("variety:", variety))
+    cast = F.array(
+        vote(F.arrays_overlap("_letters", F.array(*map(F.lit, INSULTS))), F.size("_letters") > 0),
+        vote(symbols > 0.5, symbols < 0.2),
+        vote(capitals > 0.5, capitals < 0.2),
+        vote(variety < 0.15, variety > 0.3),
+    )
+    flagged = F.transform(cast, lambda v, j: F.concat_ws(":", F.lit("labeller"), j, v))
+    return shape.withColumn("votes", cast).select(
+        *docs.columns, "votes", F.concat("_letters", stems(4), stems(6), levels, flagged).alias("words"),
+        (F.size("_letters") == 0).alias("wordless"))
+
+
+def posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability of bad for each combination of votes, from how often each occurs.
 
-    Starts from the share of bad votes among those cast.  A combination without any vote gets the
-    overall share of bad documents.
+    The first vote is the reviewers'.  They are believed, and all they reviewed weighs as much as the
+    rest together, so that a few reviews suffice to tell what bad means.  The rest starts from any bad
+    vote.  Each round finds how often each labeller votes bad on either kind of document, where it
+    votes at all, then judges the combinations by that.
     """
     if not patterns:
         return {}
     cast = np.array(list(patterns))
     weight = np.array(list(patterns.values()), float)
-    bad = np.where((cast == BAD).any(axis=1), 0.9, 0.1 * prior)
+    reviewed, cast = cast[:, 0], cast[:, 1:]
+    known = reviewed != ABSTAIN
+    if known.any():
+        weight[known] *= max(1.0, weight[~known].sum() / weight[known].sum())
+    believed = np.where(reviewed == BAD, 0.99, 0.01)
+    bad = np.where(known, believed, np.where((cast == BAD).any(axis=1), 0.99, 0.01))
     for _ in range(rounds):
-        share = np.clip((weight * bad).sum() / weight.sum(), 1e-6, 0.5)
-        log_odds = np.full(len(cast), np.log(share / (1 - share)))
-        for j in range(cast.shape[1]):
-            for value in (BAD, GOOD):  # abstaining says nothing
-                chosen = cast[:, j] == value
-                active = cast[:, j] != ABSTAIN
-                right = (weight * bad * chosen).sum() + 0.5, (weight * bad * active).sum() + 1
-                wrong = (weight * (1 - bad) * chosen).sum() + 0.5, (weight * (1 - bad) * active).sum() + 1
-                log_odds[chosen] += np.log(right[0] / right[1]) - np.log(wrong[0] / wrong[1])
-        bad = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
-    return {tuple(map(int, c)): float(b) for c, b in zip(cast, bad)}
+        kinds = weight * bad, weight * (1 - bad)
+        log_odds = np.full(len(cast), np.log((kinds[0].sum() + 1) / (kinds[1].sum() + 1)))
+        for one in cast.T:
+            voted = one != ABSTAIN
+            on_bad, on_good = ((k[one == BAD].sum() + 0.5) / (k[voted].sum() + 1) for k in kinds)
+            log_odds[one == BAD] += np.log(on_bad / on_good)
+            log_odds[one == GOOD] += np.log((1 - on_bad) / (1 - on_good))
+        bad = np.where(known, believed, 1 / (1 + np.exp(-np.clip(log_odds, -30, 30))))
+    return {votes: float(b) for votes, b in zip(patterns, bad)}
+
+
+def _with_reviews(voted: DataFrame, reviews: DataFrame | None) -> DataFrame:
+    """``votes`` led by the reviewers' vote; of several reviews of an id, a bad one counts."""
+    none = F.lit(ABSTAIN)
+    if reviews is None:
+        return voted.withColumn("votes", F.concat(F.array(none), "votes"))
+    verdicts = reviews.groupBy("doc_id").agg(F.max(F.col("bad").cast("int")).alias("_review"))
+    return voted.join(verdicts, "doc_id", "left").withColumn(
+        "votes", F.concat(F.array(F.coalesce("_review", none)), "votes")).drop("_review")
+
+
+def fit(voted: DataFrame, reviews: DataFrame | None = None, training: Training = Training()) -> tuple[Column, PipelineModel | None]:
+    """Learns from documents with ``votes`` and ``words``.
+
+    Gives the map from votes, led by the reviewers', to the probability of bad, and the linear model:
+    None if there is nothing to tell apart.
+
+    The votes on all documents are counted; only the counts of their combinations, at most 3 to the
+    power of the labellers, reach the driver.  The linear model sees a sample by hashed id.
+    """
+    counted = _with_reviews(voted.select("doc_id", "votes"), reviews).groupBy("votes").count().collect()
+    patterns = {tuple(r.votes): r["count"] for r in counted}
+    patterns |= {(ABSTAIN, *cast[1:]): patterns.get((ABSTAIN, *cast[1:]), 0) for cast in patterns}
+    bad = posteriors(patterns)
+    if not bad:
+        return F.lit(None).cast("map<array<int>,double>"), None
+    known = F.create_map(*[x for cast, p in bad.items() for x in (F.array(*map(F.lit, cast)), F.lit(p))])
+    share = min(1.0, training.documents / sum(patterns.values()))
+    chosen = voted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    # Each document counts once as bad and once as good, weighted by the probability of either.
+    either = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("bad").alias("weight")),
+                               F.struct(F.lit(0.0).alias("label"), (1 - F.col("bad")).alias("weight")))).alias("as")
+    examples = (
+        _with_reviews(chosen.select("doc_id", "words", "votes"), reviews)
+        .withColumn("bad", F.element_at(known, F.col("votes")))
+        .select("words", either).select("words", "as.label", "as.weight").where("weight > 0.001")
+    )
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=training.features, binary=True)
+    features = hashing.transform(examples).select("features", "label", "weight").checkpoint()
+    if features.select("label").distinct().count() < 2:
+        return known, None
+    model = LogisticRegression(
+        weightCol="weight", regParam=training.regularisation, maxIter=training.iterations,
+        standardization=False, probabilityCol="chances", rawPredictionCol="raw", predictionCol="predicted").fit(features)
+    return known, PipelineModel([hashing, model])
+
+
+def score(docs: DataFrame, reviews: DataFrame | None = None, training: Training = Training(), threshold: float = 0.5) -> DataFrame:
+    """All columns of ``docs`` with ``bad_score`` (0 to 1) and ``rejected``.
+
+    ``reviews`` has doc_id and a boolean ``bad`` for any part of the documents.
+
+    ``bad_score`` is the linear model's, or the probability that the labellers' votes give if that is
+    higher: rare words alone seldom outweigh a long text.  A document is rejected above ``threshold``, and
+    if it has no word, as null and empty texts do.  Repeated rows get equal scores; an empty table gives
+    no rows.
+    """
+    names = docs.columns
+    voted = votes(docs.select(F.struct(*names).alias("row"), "doc_id", "text"))
+    known, model = fit(voted, reviews, training)
+    by_votes = F.coalesce(F.element_at(known, F.concat(F.array(F.lit(ABSTAIN)), "votes")), F.lit(0.0))
+    scored = voted.withColumn("bad_score", by_votes)
+    if model is not None:
+        scored = model.transform(scored).withColumn("bad_score", F.greatest("bad_score", vector_to_array("chances")[1]))
+    rejected = (F.col("bad_score") > threshold) | F.col("wordless")
+    return scored.select(*[F.col("row")[c].alias(c) for c in names], "bad_score", rejected.alias("rejected"))
+
+
+def reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``labels`` table as verdicts: toxic documents and those of low quality are bad."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return labels.select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score and verdict of every document."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return score(docs, reviews(spark, folder)).drop("text")

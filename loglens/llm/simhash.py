@@ -12,7 +12,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import components
@@ -163,6 +163,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The documents without near-duplicates: the one with the smallest id of each group stays.
+
+    Of rows that share this id one stays.  Groups in which no row has an id stay whole.
+    """
+    found = near_duplicates(docs.select("doc_id", "text"), shingle, max_bits)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    of_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    return (
+        docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
+        .withColumn("_copy", F.row_number().over(of_id))
+        .where((F.col("_copy") == 1) | F.col("doc_id").isNull())
+        .drop("_copy")
+    )
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, with fingerprints in hex."""
     return near_duplicates(documents(spark, folder)).withColumn(

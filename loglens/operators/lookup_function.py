@@ -1,72 +1,37 @@
-"""A range lookup callable from SQL.
-
-SQL functions cannot run a join, so the sorted rules travel to the executors
-as a broadcast variable and each Arrow batch of keys is answered with one
-vectorized ``searchsorted``.  The rules are a bounded lookup table; their
-count is checked against ``max_rules`` before anything is collected.  The
-range join in :mod:`loglens.operators.ranges` is the path for tables beyond
-that bound.
-"""
+"""A range lookup callable from SQL, which Spark plans as a hash join."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from loglens import UNKNOWN_LABEL
+from loglens.operators.ranges import BUCKET, RULE_END, RULE_START, RangeIndex
 
 
 def register_range_function(
     spark: SparkSession,
-    rules: DataFrame,
+    index: RangeIndex,
     name: str = "ip_province",
-    start: str = "start_num",
-    end: str = "end_num",
     label: str = "province",
     default: str = UNKNOWN_LABEL,
-    max_rules: int = 5_000_000,
-    count: int | None = None,
-):
+) -> None:
     """Register ``name(key BIGINT) -> STRING`` as a session SQL function.
 
-    ``rules`` must be disjoint closed ranges.  A key inside a range gets its
-    label; other keys, and NULL, get ``default``.  Pass ``count`` when the
-    number of rules is already known.  Returns the UDF object.
+    The rules of ``index`` must be disjoint.  A key inside a range gets its label; other keys, and
+    NULL, get ``default``.  The bucket tables become session views.  The hint matters: without it
+    a table that is not broadcast would be searched row by row.
     """
-    count = rules.count() if count is None else count
-    if count > max_rules:
-        raise ValueError(
-            f"{count} rules exceed max_rules={max_rules}; use the range join instead"
+    lookups = []
+    for k, table in enumerate(index.tables):
+        view = f"{name}_rules_{k}"
+        table.rows.createOrReplaceTempView(view)
+        hint = "broadcast" if table.broadcast else "shuffle_hash"
+        lookups.append(
+            f"(SELECT /*+ {hint}({view}) */ {label} FROM {view} WHERE {BUCKET} = shiftright(key, {table.shift}) "
+            f"AND key BETWEEN {RULE_START} AND {RULE_END})"
         )
-    table = rules.select(
-        F.col(start).cast("bigint").alias("s"),
-        F.col(end).cast("bigint").alias("e"),
-        F.col(label).cast("string").alias("l"),
-    ).toArrow()
-    order = np.argsort(table.column("s").to_numpy(), kind="stable")
-    starts = table.column("s").to_numpy()[order]
-    ends = table.column("e").to_numpy()[order]
-    labels = table.column("l").combine_chunks().take(pa.array(order))
-    shared = spark.sparkContext.broadcast((starts, ends, labels))
-
-    def lookup(keys: pa.Array) -> pa.Array:
-        s, e, lab = shared.value
-        missing = keys.is_null().to_numpy(zero_copy_only=False)
-        values = keys.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        pos = np.searchsorted(s, values, side="right") - 1
-        safe = np.clip(pos, 0, max(len(s) - 1, 0))
-        hit = (pos >= 0) & ~missing
-        if len(s):
-            hit &= values <= e[safe]
-            picked = lab.take(pa.array(safe))
-        else:
-            picked = pa.nulls(len(values), pa.string())
-        found = pc.if_else(pa.array(hit), picked, pa.scalar(default, pa.string()))
-        return pc.fill_null(found, default)
-
-    udf = F.arrow_udf(lookup, "string")
-    spark.udf.register(name, udf)
-    return udf
+    text = default.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(key BIGINT) RETURNS STRING "
+        f"RETURN coalesce({', '.join(lookups)}, '{text}')"
+    )

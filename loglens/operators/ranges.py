@@ -5,31 +5,30 @@ loop (rows x rules).  Instead every rule is exploded over the fixed-width
 buckets its range touches, and rows join on ``key >> shift == bucket`` with
 the ``BETWEEN`` test as a residual condition.  That plans as a hash join.
 
-The bucket width adapts to the rules: it is the smallest power of two for
-which the exploded table has at most ``2 * n + buckets_per_rule * n`` rows,
-so the index size is bounded by the rule count whatever the ranges span
-(signed 64-bit ranges included).  The exploded table is broadcast only when
-that proven bound is below ``max_broadcast_rows``; beyond it the same join
-runs as a shuffle join on the bucket key.
-
-Rules must be disjoint for a lookup to be unambiguous.  Two overlapping rules
-always share the bucket that holds the later start, and within that bucket
-the earlier rule overlaps its immediate successor in start order, so comparing
-neighbours inside each bucket finds every overlap without a global sort.
+The bucket width follows the rules' lengths, so that a rule touches few buckets
+and a bucket holds few rules.  Where some rules are much longer than the rest,
+no width suits both: they get a bucket table of their own, and rows join with
+each table in turn.  Usually there is one.
+
+Rules must be disjoint for a lookup to be unambiguous.  Of two overlapping rules
+one holds the other's start, so looking up every start finds every overlap.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 RULE_START = "_rule_start"
 RULE_END = "_rule_end"
 MAX_SHIFT = 62
+#: A table is split when its shortest rules alone would have buckets this much narrower, in bits.
+UNEVEN_BITS = 5
 
 
 class OverlappingRulesError(ValueError):
@@ -37,29 +36,40 @@ class OverlappingRulesError(ValueError):
 
 
 @dataclass(frozen=True)
-class RangeIndex:
-    """Rules exploded over address buckets, ready to be joined against.
-
-    ``rules`` holds the cached distinct rules (``_rule_start``, ``_rule_end``
-    and the payload columns).
-    """
+class BucketTable:
+    """Rules of similar length, one row for each bucket of ``2 ** shift`` numbers they touch."""
 
-    rules: DataFrame
-    buckets: DataFrame
+    rows: DataFrame
     shift: int
-    rule_count: int
-    row_bound: int
     broadcast: bool
-    payload: tuple[str, ...]
 
     def side(self) -> DataFrame:
-        """The bucket table, hinted for a broadcast or for a sort-merge join.
+        """The table, hinted for a broadcast or for a sort-merge join.
 
         Beyond the broadcast bound the merge hint keeps adaptive execution from
         turning the join into a broadcast at run time: compressed shuffle
         bytes can look small while the in-memory hash table would not be.
         """
-        return F.broadcast(self.buckets) if self.broadcast else self.buckets.hint("merge")
+        return F.broadcast(self.rows) if self.broadcast else self.rows.hint("merge")
+
+
+@dataclass(frozen=True)
+class RangeIndex:
+    """Rules (``_rule_start``, ``_rule_end`` and the payload columns) and their bucket tables."""
+
+    rules: DataFrame
+    tables: tuple[BucketTable, ...]
+    payload: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class _Lengths:
+    """Rules whose length has the same number of bits."""
+
+    bits: int
+    rules: int
+    span: float
+    text_bytes: int
 
 
 def choose_shift(rule_count: int, total_span: float, buckets_per_rule: int) -> int:
@@ -72,6 +82,17 @@ def choose_shift(rule_count: int, total_span: float, buckets_per_rule: int) -> i
     return min(MAX_SHIFT, math.ceil(math.log2(target)))
 
 
+def _split(lengths: list[_Lengths], buckets_per_rule: int) -> list[tuple[int, list[_Lengths]]]:
+    """(shift, lengths) of the tables needed; ``lengths`` ascends by bits."""
+    def shift(part: list[_Lengths]) -> int:
+        return choose_shift(sum(x.rules for x in part), sum(x.span for x in part), buckets_per_rule)
+
+    for cut in range(len(lengths) - 1, 0, -1):
+        if shift(lengths[:cut]) <= shift(lengths) - UNEVEN_BITS:
+            return _split(lengths[:cut], buckets_per_rule) + _split(lengths[cut:], buckets_per_rule)
+    return [(shift(lengths), lengths)]
+
+
 def build_range_index(
     rules: DataFrame,
     start: str = "start_num",
@@ -79,141 +100,70 @@ def build_range_index(
     payload: tuple[str, ...] = ("province",),
     shift: int | None = None,
     buckets_per_rule: int = 4,
-    max_broadcast_rows: int = 1_000_000,
-    max_index_rows: int = 200_000_000,
+    max_broadcast_bytes: int = 128 << 20,
 ) -> RangeIndex:
-    """Explode ``rules`` (start <= end, BIGINT bounds) over address buckets.
+    """Explode ``rules`` (start <= end, BIGINT bounds) over buckets.
 
-    Runs one small aggregate over the rules to size the buckets.  The rules
-    are cached (they are a bounded lookup table) so sizing, validation and
-    the broadcast read them once; a lost cache block is rebuilt from lineage.
+    Runs one small aggregate over the rules to size the buckets: at most 65 rows come
+    back.  Nothing is cached, so an index built later sees rule files as they are then.
+    A table goes to the executors whole while its estimated size is below
+    ``max_broadcast_bytes``; any larger one is joined by shuffle.  ``shift`` sets one width for all.
     """
     ranged = rules.select(
         F.col(start).cast("bigint").alias(RULE_START),
         F.col(end).cast("bigint").alias(RULE_END),
         *[F.col(c) for c in payload],
-    ).persist()
+    )
+    span = F.col(RULE_END).cast("double") - F.col(RULE_START).cast("double")
+    bits = F.ceil(F.log2(span + 2)).cast("int")
     unusable = F.col(RULE_START).isNull() | F.col(RULE_END).isNull() | (F.col(RULE_START) > F.col(RULE_END))
-    stats = ranged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col(RULE_END).cast("double") - F.col(RULE_START).cast("double")).alias("span"),
-        F.count(F.when(unusable, F.lit(1))).alias("unusable"),
-    ).first()
-    if stats["unusable"]:
-        raise ValueError(f"{stats['unusable']} rules have a NULL bound or start above end")
-    n = int(stats["n"])
-    span = float(stats["span"] or 0.0)
-    if shift is None:
-        shift = choose_shift(n, span, buckets_per_rule)
-    if not 0 <= shift <= MAX_SHIFT:
+    text_bytes = reduce(Column.__add__, [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in payload], F.lit(0))
+    sizes = ranged.groupBy(F.when(~unusable, bits).alias("bits")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(span).alias("span"), F.sum(text_bytes).alias("text")).collect()
+    if bad := sum(r["n"] for r in sizes if r["bits"] is None):
+        raise ValueError(f"{bad} rules have a NULL bound or start above end")
+    lengths = sorted((_Lengths(r["bits"], r["n"], r["span"], r["text"]) for r in sizes), key=lambda x: x.bits)
+    if shift is not None and not 0 <= shift <= MAX_SHIFT:
         raise ValueError(f"shift must be in [0, {MAX_SHIFT}]")
-    bound = 2 * n + math.ceil(span / float(2**shift))
-    if bound > max_index_rows:
-        raise ValueError(
-            f"shift {shift} would explode {n} rules into up to {bound} buckets; "
-            "use a wider shift or let it be chosen from the rules"
-        )
-    buckets = ranged.select(
-        "*",
-        F.explode(
-            F.sequence(F.shiftright(RULE_START, shift), F.shiftright(RULE_END, shift))
-        ).alias(BUCKET),
-    )
-    return RangeIndex(
-        rules=ranged,
-        buckets=buckets,
-        shift=shift,
-        rule_count=n,
-        row_bound=bound,
-        broadcast=bound <= max_broadcast_rows,
-        payload=tuple(payload),
-    )
+    parts = [(shift, lengths)] if shift is not None else _split(lengths, buckets_per_rule)
+    tables = []
+    for width, part in parts:
+        count = sum(x.rules for x in part)
+        touched = 2 * count + sum(x.span for x in part) / 2.0**width
+        size = touched * (48 + sum(x.text_bytes for x in part) / max(count, 1))
+        own = ranged if len(parts) == 1 else ranged.where(bits.between(part[0].bits, part[-1].bits))
+        buckets = F.sequence(F.shiftright(RULE_START, width), F.shiftright(RULE_END, width))
+        tables.append(BucketTable(own.select("*", F.explode(buckets).alias(BUCKET)), width, size <= max_broadcast_bytes))
+    return RangeIndex(ranged, tuple(tables), tuple(payload))
 
 
-def _neighbour_overlaps(index: RangeIndex) -> DataFrame:
-    order = [F.col(RULE_START), F.col(RULE_END), *[F.col(c) for c in index.payload]]
-    w = Window.partitionBy(BUCKET).orderBy(*order)
-    prev = index.buckets.select(
-        "*",
-        F.lag(RULE_START).over(w).alias("_prev_start"),
-        F.lag(RULE_END).over(w).alias("_prev_end"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in index.payload],
-    )
-    return prev.where(F.col("_prev_end") >= F.col(RULE_START))
+def overlapping_pairs(index: RangeIndex, payload: str = "province") -> DataFrame:
+    """Every unordered pair of distinct rules whose closed ranges share a number.
+
+    Pairs are written smaller rule first in (start, end, payload) order.  Each
+    pair is produced once, where the earlier rule holds the later one's start.
+    """
+    columns = (RULE_START, RULE_END, payload)
+    b = index.rules.select(*[F.col(c).alias(f"b_{n}") for c, n in zip(columns, ("start", "end", "payload"))])
+    pairs = []
+    for table in index.tables:
+        a = table.side().select(*[F.col(c).alias(f"a_{n}") for c, n in zip(columns, ("start", "end", "payload"))], BUCKET)
+        a_before_b = F.struct("a_start", "a_end", "a_payload") < F.struct("b_start", "b_end", "b_payload")
+        same_bucket = F.col(BUCKET) == F.shiftright("b_start", table.shift)
+        pairs.append(b.join(a, same_bucket & F.col("b_start").between(F.col("a_start"), F.col("a_end")) & a_before_b))
+    return reduce(DataFrame.union, pairs).select("a_start", "a_end", "a_payload", "b_start", "b_end", "b_payload")
 
 
 def assert_disjoint(index: RangeIndex) -> RangeIndex:
     """Fail when two distinct rules overlap; returns the index for chaining.
 
-    Runs one job over the bucket table and brings at most one row back.
+    Runs one job over the rules and brings at most one row back.
     """
-    hit = _neighbour_overlaps(index).limit(1).collect()
-    if hit:
-        row = hit[0].asDict()
-        first = (row["_prev_start"], row["_prev_end"], *[row[f"_prev_{c}"] for c in index.payload])
-        second = (row[RULE_START], row[RULE_END], *[row[c] for c in index.payload])
-        raise OverlappingRulesError(f"range rules overlap: {first} and {second}")
+    if hit := overlapping_pairs(index, index.payload[0]).limit(1).collect():
+        raise OverlappingRulesError(f"range rules overlap: {tuple(hit[0][:3])} and {tuple(hit[0][3:])}")
     return index
 
 
-def with_inline_check(index: RangeIndex) -> RangeIndex:
-    """The same index whose bucket table fails the job that reads it if rules overlap.
-
-    The neighbour comparison is folded into the rule start column, which every
-    join needs, so the check runs inside the job that uses the index (no
-    separate validation job) and cannot be pruned away.
-    """
-    order = [F.col(RULE_START), F.col(RULE_END), *[F.col(c) for c in index.payload]]
-    w = Window.partitionBy(BUCKET).orderBy(*order)
-    prev_start, prev_end = F.lag(RULE_START).over(w), F.lag(RULE_END).over(w)
-    message = F.format_string(
-        "range rules overlap: [%s, %s] and [%s, %s]",
-        prev_start, prev_end, F.col(RULE_START), F.col(RULE_END),
-    )
-    checked_start = F.when(prev_end >= F.col(RULE_START), F.raise_error(message).cast("bigint")).otherwise(
-        F.col(RULE_START)
-    )
-    guarded = index.buckets.select(
-        checked_start.alias(RULE_START), RULE_END, *index.payload, BUCKET
-    )
-    return replace(index, buckets=guarded)
-
-
-def overlapping_pairs(index: RangeIndex, payload: str = "province") -> DataFrame:
-    """Every unordered pair of distinct rules whose closed ranges share a number.
-
-    Pairs are written smaller rule first in (start, end, payload) order.  Each
-    pair is produced once, in the bucket holding the later rule's start.
-    """
-    a = index.buckets.select(
-        F.col(RULE_START).alias("a_start"),
-        F.col(RULE_END).alias("a_end"),
-        F.col(payload).alias("a_payload"),
-        F.col(BUCKET).alias("_a_bucket"),
-    )
-    b = index.buckets.where(F.col(BUCKET) == F.shiftright(RULE_START, index.shift)).select(
-        F.col(RULE_START).alias("b_start"),
-        F.col(RULE_END).alias("b_end"),
-        F.col(payload).alias("b_payload"),
-        F.col(BUCKET).alias("_b_bucket"),
-    )
-    a_before_b = (F.col("b_start") > F.col("a_start")) | (
-        (F.col("b_start") == F.col("a_start"))
-        & (
-            (F.col("b_end") > F.col("a_end"))
-            | ((F.col("b_end") == F.col("a_end")) & (F.col("b_payload") > F.col("a_payload")))
-        )
-    )
-    cond = (
-        (F.col("_a_bucket") == F.col("_b_bucket"))
-        & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
-        & a_before_b
-    )
-    return a.join(b, cond, "inner").select(
-        "a_start", "a_end", "a_payload", "b_start", "b_end", "b_payload"
-    )
-
-
 def range_join(
     df: DataFrame,
     key: str,
@@ -223,21 +173,34 @@ def range_join(
 ) -> DataFrame:
     """Join each row of ``df`` to the rule whose closed range contains ``df[key]``.
 
-    With disjoint rules a key lies in one bucket and at most one rule, so a
-    left join keeps exactly one output row per input row; unmatched rows and
-    NULL keys get NULL rule columns.  ``how='left_anti'`` keeps only rows that
-    no rule covers.  Beyond the broadcast bound this is a sort-merge join on
-    the bucket; a bucket holding a large share of the rows is split by
-    adaptive execution's skew-join handling (on by default), which copies only
-    that bucket's slice of the index instead of salting the whole index.
+    With disjoint rules a key lies in at most one rule, so a left join keeps
+    exactly one output row per input row; unmatched rows and NULL keys get NULL
+    rule columns.  ``how='left_anti'`` keeps only rows that no rule covers.
+    A table beyond the broadcast bound is joined by a sort-merge join on the bucket, in which
+    adaptive execution splits a bucket that holds a large share of the rows.
     """
-    rules = index.side()
-    probe_bucket: Column = F.shiftright(df[key], index.shift)
-    cond = (probe_bucket == rules[BUCKET]) & df[key].between(rules[RULE_START], rules[RULE_END])
-    joined = df.join(rules, cond, how)
-    if how in ("left_anti", "left_semi"):
-        return joined
-    extra = [rules[c] for c in index.payload]
+    if how not in ("left", "left_anti"):
+        raise ValueError("how must be left or left_anti")
+    columns = df.columns
+    names = [RULE_START, RULE_END, *index.payload]
+    found = [f"_found_{name}" for name in names]
+    for k, table in enumerate(index.tables):
+        rules = table.side().select(*[F.col(c).alias(f"_rule{k}_{c}") for c in names], F.col(BUCKET).alias(f"_bucket{k}"))
+        bucket: Column = F.shiftright(F.col(key), table.shift)
+        if not table.broadcast:  # rows without a key match nothing, wherever they go
+            bucket = F.coalesce(bucket, F.xxhash64(*columns))
+        inside = F.col(key).between(F.col(f"_rule{k}_{RULE_START}"), F.col(f"_rule{k}_{RULE_END}"))
+        df = df.join(rules, (bucket == F.col(f"_bucket{k}")) & inside, how)
+    if how == "left_anti":
+        return df
+    matched = [F.when(F.col(f"_rule{k}_{RULE_START}").isNotNull(), F.struct(*[F.col(f"_rule{k}_{c}").alias(f) for c, f in zip(names, found)]))
+               for k in range(len(index.tables))]
+    if len(matched) == 1:
+        rule = {c: F.col(f"_rule0_{c}") for c in names}
+    else:
+        df = df.withColumn("_match", F.coalesce(*matched))
+        rule = {c: F.col("_match")[f] for c, f in zip(names, found)}
+    extra = [rule[c].alias(c) for c in index.payload]
     if keep_bounds:
-        extra = [rules[RULE_START].alias("start_num"), rules[RULE_END].alias("end_num"), *extra]
-    return joined.select(*[df[c] for c in df.columns], *extra)
+        extra = [rule[RULE_START].alias("start_num"), rule[RULE_END].alias("end_num"), *extra]
+    return df.select(*columns, *extra)

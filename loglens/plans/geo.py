@@ -28,7 +28,6 @@ from loglens.operators.ranges import (
     build_range_index,
     overlapping_pairs,
     range_join,
-    with_inline_check,
 )
 from loglens.sources.access_log import address_texts, with_ip_number
 from loglens.sources.rules import parse_rules
@@ -38,11 +37,10 @@ from loglens.sources.text import read_lines
 def rule_index(rule_lines: DataFrame, strict: bool = False, **index_options) -> RangeIndex:
     """Parse rule lines and bucket them for the range join.
 
-    Overlapping rules fail the job that reads the index (the check runs inside
-    that job).  Call :func:`assert_disjoint` to validate up front instead.
+    Overlapping rules fail here, in a small job of their own.
     """
     rules = parse_rules(rule_lines, strict=strict)
-    return with_inline_check(build_range_index(rules, **index_options))
+    return assert_disjoint(build_range_index(rules, **index_options))
 
 
 def label(province_col: str = "province") -> F.Column:
@@ -187,9 +185,9 @@ def province_hit_lines(log_lines: DataFrame, index: RangeIndex) -> DataFrame:
 LOG_VIEW = "access_log"
 PROVINCE_FUNCTION = "ip_province"
 
-# Hits per province in SQL, grouped by the lookup function's result.  The
-# function runs in Arrow batches inside the scan's tasks, and the partial count
-# leaves at most one row per label per task for the shuffle.
+# Hits per province in SQL, grouped by the lookup function's result.  Spark turns
+# the function into a hash join, and the partial count leaves at most one row per
+# label per task for the shuffle.
 PROVINCE_HITS_STATEMENT = f"""
 SELECT {PROVINCE_FUNCTION}(ip_num) AS province, COUNT(*) AS counts
 FROM {LOG_VIEW}
@@ -207,13 +205,7 @@ def register_log_and_function(
     spark: SparkSession, rule_lines: DataFrame, log_lines: DataFrame
 ) -> None:
     """Register the parsed log as a session view and the lookup as a SQL function."""
-    from loglens.operators.ranges import RULE_END, RULE_START
-
-    index = assert_disjoint(build_range_index(parse_rules(rule_lines)))
-    register_range_function(
-        spark, index.rules, name=PROVINCE_FUNCTION, start=RULE_START, end=RULE_END,
-        count=index.rule_count,
-    )
+    register_range_function(spark, rule_index(rule_lines), name=PROVINCE_FUNCTION)
     with_ip_number(log_lines).createOrReplaceTempView(LOG_VIEW)
 
 

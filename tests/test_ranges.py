@@ -5,6 +5,7 @@ import pytest
 from loglens import UNKNOWN_LABEL
 from loglens.operators.lookup_function import register_range_function
 from loglens.operators.ranges import (
+    BUCKET,
     OverlappingRulesError,
     assert_disjoint,
     build_range_index,
@@ -83,7 +84,7 @@ def test_overlapping_pairs_match_brute_force(spark):
 def test_wide_signed_ranges_stay_bounded(spark):
     rules = [(-(1 << 62), -1, "neg"), (0, (1 << 62), "pos"), ((1 << 62) + 1, (1 << 63) - 1, "top")]
     index = assert_disjoint(build_range_index(rules_df(spark, rules)))
-    assert index.buckets.count() <= index.row_bound <= 2 * 3 + 4 * 3 + 1
+    assert sum(t.rows.count() for t in index.tables) <= 2 * 3 + 4 * 3 + 1
     keys = [-(1 << 62), -1, 0, 1 << 62, (1 << 63) - 1, -(1 << 63)]
     rows = {r.ip_num: r.province for r in range_join(probes_df(spark, keys), "ip_num", index).collect()}
     assert rows == {-(1 << 62): "neg", -1: "neg", 0: "pos", 1 << 62: "pos", (1 << 63) - 1: "top", -(1 << 63): None}
@@ -95,9 +96,36 @@ def test_inverted_or_open_rules_are_rejected(spark, bad):
         build_range_index(rules_df(spark, RULES + [bad]))
 
 
-def test_too_narrow_explicit_shift_fails_fast(spark):
-    with pytest.raises(ValueError, match="wider shift"):
-        build_range_index(rules_df(spark, [(0, 1 << 40, "x")]), shift=0)
+def test_one_wide_rule_does_not_crowd_the_others(spark):
+    narrow = spark.range(20_000).selectExpr("id * 300 AS start_num", "id * 300 + 255 AS end_num", "'n' AS province")
+    wide = rules_df(spark, [(1 << 40, (1 << 63) - 1, "w")])
+    index = assert_disjoint(build_range_index(narrow.union(wide)))
+    crowd = [t.rows.groupBy(BUCKET).count().agg({"count": "max"}).first()[0] for t in index.tables]
+    assert len(crowd) == 2 and max(crowd) <= 4
+    keys = [0, 255, 256, 300 * 19_999, 1 << 40, (1 << 63) - 1, None]
+    rows = range_join(probes_df(spark, keys), "ip_num", index, keep_bounds=True).collect()
+    assert {r.ip_num: r.province for r in rows} == dict(zip(keys, ["n", "n", None, "n", "w", "w", None]))
+    missed = range_join(probes_df(spark, keys), "ip_num", index, how="left_anti").collect()
+    assert {r.ip_num for r in missed} == {256, None}
+    register_range_function(spark, index, name="mixed_label", default="it's none")
+    probes_df(spark, keys).createOrReplaceTempView("mixed_keys")
+    got = {r.ip_num: r.label for r in spark.sql("SELECT ip_num, mixed_label(ip_num) AS label FROM mixed_keys").collect()}
+    assert got == dict(zip(keys, ["n", "n", "it's none", "n", "w", "w", "it's none"]))
+
+
+def test_overlap_across_tables(spark):
+    narrow = [(300 * i, 300 * i + 255, "n") for i in range(500)]
+    for wide in [(100, 1 << 60, "w"), (-(1 << 60), 20, "w")]:
+        with pytest.raises(OverlappingRulesError):
+            assert_disjoint(build_range_index(rules_df(spark, narrow + [wide])))
+
+
+def test_new_rules_count_at_once(spark, scratch):
+    rules, log = f"{scratch}/rules", lines_df(spark, ["t|0.0.0.12|x"])
+    for province in ("old", "new"):
+        lines_df(spark, [rule_line(10, 19, province)]).write.mode("overwrite").text(rules)
+        hits = province_hits(log, rule_index(spark.read.text(rules))).collect()
+        assert [r.province for r in hits] == [province]
 
 
 def test_choose_shift():
@@ -114,17 +142,40 @@ def test_join_plans_as_hash_join(spark):
     assert "NestedLoop" not in plan
 
 
-def test_join_without_broadcast_is_a_shuffle_join(spark):
-    index = build_range_index(rules_df(spark, RULES), max_broadcast_rows=0)
-    assert not index.broadcast
-    joined = range_join(probes_df(spark, list(PROBES)), "ip_num", index)
+def test_join_without_broadcast_splits_a_hot_address(spark):
+    index = rule_index(lines_df(spark, [rule_line(*r) for r in RULES]), max_broadcast_bytes=0)
+    joined = range_join(probes_df(spark, [*PROBES, None]), "ip_num", index)
     assert "NestedLoop" not in plan_text(joined)
-    assert {r.ip_num: r.province for r in joined.collect()} == PROBES
+    assert {r.ip_num: r.province for r in joined.collect()} == PROBES | {None: None}
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        keys = spark.range(0, 200_000, 1, 8).selectExpr("IF(id % 10 < 6, 15, id) AS ip_num", "uuid() AS note")
+        hot = range_join(keys, "ip_num", index)
+        hot.write.format("noop").mode("overwrite").save()
+        hot.collect()
+        assert "skew=true" in hot._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("size, join", [(1 << 20, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_sql_function_plans_as_hash_join(spark, size, join):
+    register_range_function(spark, build_range_index(rules_df(spark, RULES), max_broadcast_bytes=size), name="planned_label")
+    probes_df(spark, [1, 2]).createOrReplaceTempView("planned_keys")
+    counted = spark.sql("SELECT planned_label(ip_num), count(*) FROM planned_keys GROUP BY planned_label(ip_num)")
+    plan = plan_text(counted)
+    assert join in plan and "NestedLoop" not in plan
 
 
 def test_sql_function_matches_join(spark):
     rules = rules_df(spark, RULES)
-    register_range_function(spark, rules, name="probe_label")
+    register_range_function(spark, build_range_index(rules), name="probe_label")
     probes_df(spark, list(PROBES) + [None]).createOrReplaceTempView("probe_keys")
     got = {r.ip_num: r.label for r in spark.sql("SELECT ip_num, probe_label(ip_num) AS label FROM probe_keys").collect()}
     expected = {k: (v if v is not None else UNKNOWN_LABEL) for k, v in PROBES.items()}
@@ -134,7 +185,7 @@ def test_sql_function_matches_join(spark):
 
 def test_sql_function_without_rules(spark):
     empty = spark.createDataFrame([], "start_num BIGINT, end_num BIGINT, province STRING")
-    register_range_function(spark, empty, name="empty_label")
+    register_range_function(spark, build_range_index(empty), name="empty_label")
     probes_df(spark, [1, None]).createOrReplaceTempView("probe_keys2")
     got = [r[0] for r in spark.sql("SELECT empty_label(ip_num) FROM probe_keys2").collect()]
     assert got == [UNKNOWN_LABEL, UNKNOWN_LABEL]

@@ -33,14 +33,17 @@ class Training:
     """``documents`` is the expected size of the sample that the linear model is fitted on."""
 
     documents: int = 20_000
-    features: int = 1 << 18
+    telling: int = 1000
+    features: int = 1 << 17
     regularisation: float = 0.01
-    iterations: int = 40
+    iterations: int = 25
 
 
-def votes(docs: DataFrame) -> DataFrame:
+def votes(docs: DataFrame, telling: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``votes``, an array with one vote of each labeller, and ``words``, what the scorer sees.
 
+    The labellers look for insults, for ``telling`` words or stems, for symbols, capitals and repetition.
+
     ``words`` holds the text's words in lower case, their stems, so that an inflected word is known by
     others, and some that stand for the text's shape and the votes.
     """
@@ -72,21 +75,23 @@ def votes(docs: DataFrame) -> DataFrame:
     levels = F.array(level("symbols:", symbols), level("capitals:", capitals), level("variety:", variety))
     cast = F.array(
         vote(F.arrays_overlap("_letters", F.array(*map(F.lit, INSULTS))), F.size("_letters") > 0),
+        vote(F.arrays_overlap(F.concat("_letters", stems(5), stems(7)), F.array(*map(F.lit, telling)).cast("array<string>")),
+             F.size("_letters") > 0),
         vote(symbols > 0.5, symbols < 0.2),
         vote(capitals > 0.5, capitals < 0.2),
         vote(variety < 0.15, variety > 0.3),
     )
     flagged = F.transform(cast, lambda v, j: F.concat_ws(":", F.lit("labeller"), j, v))
     return shape.withColumn("votes", cast).select(
-        *docs.columns, "votes", F.concat("_letters", stems(4), stems(6), levels, flagged).alias("words"),
+        *docs.columns, "votes", F.concat("_letters", stems(5), stems(7), levels, flagged).alias("words"),
         (F.size("_letters") == 0).alias("wordless"))
 
 
 def posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability of bad for each combination of votes, from how often each occurs.
 
-    The first vote is the reviewers'.  They are believed, and all they reviewed weighs as much as the
-    rest together, so that a few reviews suffice to tell what bad means.  The rest starts from any bad
+    The first vote is the reviewers'.  They are believed, and all they reviewed weighs ten times as much
+    as the rest together, so that a few reviews suffice to tell what bad means.  The rest starts from any bad
     vote.  Each round finds how often each labeller votes bad on either kind of document, where it
     votes at all, then judges the combinations by that.
     """
@@ -97,7 +102,7 @@ def posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[t
     reviewed, cast = cast[:, 0], cast[:, 1:]
     known = reviewed != ABSTAIN
     if known.any():
-        weight[known] *= max(1.0, weight[~known].sum() / weight[known].sum())
+        weight[known] *= max(1.0, 10 * weight[~known].sum() / weight[known].sum())
     believed = np.where(reviewed == BAD, 0.99, 0.01)
     bad = np.where(known, believed, np.where((cast == BAD).any(axis=1), 0.99, 0.01))
     for _ in range(rounds):
@@ -122,6 +127,27 @@ def _with_reviews(voted: DataFrame, reviews: DataFrame | None) -> DataFrame:
         "votes", F.concat(F.array(F.coalesce("_review", none)), "votes")).drop("_review")
 
 
+def _sample(docs: DataFrame, size: int, total: int) -> DataFrame:
+    """About ``size`` of ``total`` documents, chosen by hashed id."""
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < min(1.0, size / max(total, 1)) * 1_000_003)
+
+
+def telling_words(docs: DataFrame, reviews: DataFrame, training: Training = Training()) -> tuple[str, ...]:
+    """Words and stems that reviewed documents hold nearly always when they are bad.
+
+    Counts a sample of documents; the most frequent ``training.telling`` of them come back.
+    """
+    chosen = votes(_sample(docs.select("doc_id", "text"), training.documents, docs.count()))
+    verdicts = reviews.groupBy("doc_id").agg(F.max(F.col("bad").cast("int")).alias("bad"))
+    found = (
+        chosen.join(verdicts, "doc_id").select("bad", F.explode(F.array_distinct("words")).alias("word"))
+        .where(~F.col("word").contains(":"))
+        .groupBy("word").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
+        .where((F.col("bad") >= 8) & (F.col("bad") >= 0.9 * F.col("n")))
+    )
+    return tuple(r.word for r in found.orderBy(F.desc("bad"), "word").limit(training.telling).collect())
+
+
 def fit(voted: DataFrame, reviews: DataFrame | None = None, training: Training = Training()) -> tuple[Column, PipelineModel | None]:
     """Learns from documents with ``votes`` and ``words``.
 
@@ -138,8 +164,7 @@ def fit(voted: DataFrame, reviews: DataFrame | None = None, training: Training =
     if not bad:
         return F.lit(None).cast("map<array<int>,double>"), None
     known = F.create_map(*[x for cast, p in bad.items() for x in (F.array(*map(F.lit, cast)), F.lit(p))])
-    share = min(1.0, training.documents / sum(patterns.values()))
-    chosen = voted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = _sample(voted, training.documents, sum(patterns.values()))
     # Each document counts once as bad and once as good, weighted by the probability of either.
     either = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("bad").alias("weight")),
                                F.struct(F.lit(0.0).alias("label"), (1 - F.col("bad")).alias("weight")))).alias("as")
@@ -169,7 +194,8 @@ def score(docs: DataFrame, reviews: DataFrame | None = None, training: Training
     no rows.
     """
     names = docs.columns
-    voted = votes(docs.select(F.struct(*names).alias("row"), "doc_id", "text"))
+    telling = telling_words(docs, reviews, training) if reviews is not None else ()
+    voted = votes(docs.select(F.struct(*names).alias("row"), "doc_id", "text"), telling)
     known, model = fit(voted, reviews, training)
     by_votes = F.coalesce(F.element_at(known, F.concat(F.array(F.lit(ABSTAIN)), "votes")), F.lit(0.0))
     scored = voted.withColumn("bad_score", by_votes)

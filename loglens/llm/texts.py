@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import string
-
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 #: White space that separates words: space, and tab to carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -18,6 +19,7 @@ BLOCK_ROWS = 200_000
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source, n_chars."""
+    checkpoint_root(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -1,21 +1 @@
 """Native Spark column expressions used by the jobs (no Python per row)."""
-
-from loglens.functions.addresses import ip_number, is_wellformed_address, log_ip_number, pipe_field
-from loglens.functions.records import (
-    key_value_line,
-    or_null_text,
-    person_text,
-    salt,
-    space_fields,
-    strict_int,
-    strict_long,
-    utf8_text,
-)
-from loglens.functions.text import pair_line, prefix_before_underscore, tokens
-
-__all__ = [
-    "ip_number", "is_wellformed_address", "log_ip_number", "pipe_field",
-    "key_value_line", "or_null_text", "person_text", "salt", "space_fields",
-    "strict_int", "strict_long", "utf8_text", "pair_line",
-    "prefix_before_underscore", "tokens",
-]

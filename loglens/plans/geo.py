@@ -29,6 +29,8 @@ from loglens.operators.ranges import (
     overlapping_pairs,
     range_join,
 )
+from loglens.session import scratch_path
+from loglens.sinks.text import write_rejected
 from loglens.sources.access_log import address_texts, with_ip_number
 from loglens.sources.rules import parse_rules
 from loglens.sources.text import read_lines
@@ -306,17 +308,17 @@ def rule_overlaps_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return rule_overlaps(rules)
 
 
-def rejected_rule_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_rule_lines_from_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rule lines that cannot serve as rules."""
     from loglens.sources.rules import rejected_rule_lines
 
     rules, _ = _tables(spark, folder)
-    return rejected_rule_lines(rules)
+    return write_rejected(rejected_rule_lines(rules), output or scratch_path(spark, "rejected-rule-lines"))
 
 
-def rejected_log_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_log_lines_from_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Log lines whose client address is missing or malformed."""
     from loglens.sources.access_log import rejected_log_lines
 
     _, log = _tables(spark, folder)
-    return rejected_log_lines(log)
+    return write_rejected(rejected_log_lines(log), output or scratch_path(spark, "rejected-log-lines"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.records import person_text
 from loglens.operators.ordering import BY_FV_DESC_AGE_ASC, Rule, sort_by, sort_columns, top_k
-from loglens.sinks.text import read_back_in_order, write_single_file
+from loglens.session import scratch_path
+from loglens.sinks.text import read_back_in_order, write_in_order, write_rejected
 from loglens.sources.people import parse_people, rejected_people_lines
 from loglens.sources.tables import read_lines_table
 
@@ -46,18 +47,18 @@ def first_people(people: DataFrame, k: int = 20, rule: Rule = BY_FV_DESC_AGE_ASC
     return top_k(people, (*rule, ("name", "asc")), k).select("rank", "name", "age", "fv")
 
 
-def sorted_people_to_file(
+def sorted_people_to_files(
     spark: SparkSession, people: DataFrame, path: str, rule: Rule = BY_FV_DESC_AGE_ASC
 ) -> DataFrame:
-    """Write rendered records in rule order (ties by name) as one text file.
+    """Write rendered records in rule order (ties by name) as text files whose names keep the order.
 
-    Returns ``pos, text``: the file's lines read back in file order.
+    Returns ``pos, text``: the files' lines read back in file order.
     """
     from loglens.operators.ordering import TIE_BREAK, with_tie_break
 
     order = [*sort_columns((*rule, ("name", "asc"))), F.col(TIE_BREAK)]
     rows = with_tie_break(with_text(people)).select("text", "fv", "age", "name", TIE_BREAK)
-    write_single_file(rows, path, order=order)
+    write_in_order(rows, path, order=order)
     return read_back_in_order(spark, path, name="text")
 
 
@@ -82,9 +83,10 @@ def record_texts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return with_text(_people(spark, folder)).select("text")
 
 
-def rejected_people_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_people_from_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """People lines without a name, an integer age and an integer fv."""
-    return rejected_people_lines(_people_lines(spark, folder))
+    rejected = rejected_people_lines(_people_lines(spark, folder))
+    return write_rejected(rejected, output or scratch_path(spark, "rejected-people"))
 
 
 def sort_self_ordered_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +109,6 @@ def first_people_from_tables(spark: SparkSession, folder: str, k: int = 20) -> D
     return first_people(_people(spark, folder), k)
 
 
-def sorted_people_to_file_from_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rendered people in default order as one text file, read back with positions."""
-    from loglens.session import scratch_path
-
-    return sorted_people_to_file(spark, _people(spark, folder), output or scratch_path(spark, "people-sorted"))
+def sorted_people_to_files_from_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rendered people in default order as text files, read back with positions."""
+    return sorted_people_to_files(spark, _people(spark, folder), output or scratch_path(spark, "people-sorted"))

@@ -1,14 +1,12 @@
 """Session helpers: a tuned local session and fresh scratch folders.
 
 Scratch folders live under the session's checkpoint directory, which on a
-cluster names shared storage.  Only when no checkpoint directory is configured
-(a local run or a test) is one created under the system temporary folder.
+cluster names shared storage.  Where none is configured, they live beside the
+tables of the warehouse, which driver and executors share as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +32,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, created locally only when unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint directory; below the warehouse when unset."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="loglens-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
@@ -48,14 +48,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
     return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_dir(path: str) -> str:
-    """Strip a file: scheme so the path can be used with local file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for other schemes)."""
-    if "://" not in path:
-        os.makedirs(os.path.dirname(local_dir(path)) or ".", exist_ok=True)

@@ -26,17 +26,23 @@ def write_pairs(pairs: DataFrame, key: str, count: str, path: str, max_files: in
     write_lines(pairs.select(pair_line(key, count).alias("line")), path, max_files=max_files)
 
 
-def write_single_file(lines: DataFrame, path: str, order: list[Column] | None = None) -> None:
-    """Write rows as exactly one text file, in ``order`` when given.
+def write_in_order(lines: DataFrame, path: str, order: list[Column]) -> None:
+    """Write rows as text part files: by file name, then from top to bottom, they follow ``order``.
 
-    The rows are range-partitioned by the order (that shuffle runs in
-    parallel); ``coalesce(1)`` then makes one task sort each range in turn and
-    stream it to the file, so the output is in global order.  One file means
-    one writer, so this is for outputs that one task can write.
+    Each task sorts and writes one range, so no task handles all rows.
     """
     col = lines.columns[0]
-    out = lines.orderBy(*order) if order else lines
-    out.select(col).coalesce(1).write.mode("errorifexists").option("lineSep", LINE_SEPARATOR).text(path)
+    out = lines.orderBy(*order).select(col)
+    out.write.mode("errorifexists").option("lineSep", LINE_SEPARATOR).text(path)
+
+
+def write_rejected(lines: DataFrame, path: str) -> DataFrame:
+    """Write quarantined lines to a side output and return what was written.
+
+    Parquet keeps them exactly, whatever line ends they hold.
+    """
+    lines.write.mode("errorifexists").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
 
 
 def read_back_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:

@@ -76,6 +76,21 @@ def preview_rows(counts: DataFrame, rows: int = 10) -> DataFrame:
     ).where(F.col("_n") <= rows).drop("_n")
 
 
+def interval_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """``batch_start, word, count`` from a sink of per-batch counts: one row per interval and word.
+
+    Lines of one interval may arrive in several micro-batches, late ones included; their counts add up.
+    """
+    return spark.read.parquet(sink).groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
+
+
+def latest_previews(spark: SparkSession, preview_sink: str) -> DataFrame:
+    """The preview last written for each interval."""
+    written = spark.read.parquet(preview_sink)
+    last = written.groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, ["batch_start", "batch_id"]).select("batch_start", "word", "count")
+
+
 def start_socket_word_count(
     lines: DataFrame,
     sink: str,
@@ -85,11 +100,12 @@ def start_socket_word_count(
     preview: int = 10,
     show: bool = True,
 ) -> StreamingQuery:
-    """Count words within each micro-batch of ``arrived_at, value`` lines.
+    """Count words within each 5-second interval of ``arrived_at, value`` lines.
 
-    Nothing carries over between batches.  Each batch's counts go to
-    ``sink``; up to ``preview`` of them per interval are printed and, when
-    ``preview_sink`` is given, written there too.
+    Nothing carries over between intervals.  Each micro-batch's counts go to ``sink``; read them
+    with :func:`interval_counts`.  For every interval that a micro-batch touches, up to ``preview``
+    counts of all its lines so far are printed and, when ``preview_sink`` is given, written there
+    (see :func:`latest_previews`).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -97,11 +113,14 @@ def start_socket_word_count(
         try:
             write_batch(counts, sink, batch_id)
             if show or preview_sink:
-                head = preview_rows(counts, preview)
+                touched = counts.select("batch_start").distinct()
+                so_far = interval_counts(batch.sparkSession, sink).join(touched, "batch_start", "left_semi")
+                head = preview_rows(so_far, preview).persist()
                 if show:
-                    head.show(preview, truncate=False)
+                    head.orderBy("batch_start", F.desc("count"), "word").show(max(head.count(), 1), truncate=False)
                 if preview_sink:
                     write_batch(head, preview_sink, batch_id)
+                head.unpersist()
         finally:
             counts.unpersist()
 

@@ -4,7 +4,7 @@ from loglens.plans.people import (
     sort_by_derived_key,
     sort_by_rule,
     sort_self_ordered,
-    sorted_people_to_file,
+    sorted_people_to_files,
     with_text,
 )
 from loglens.sources.people import parse_people, rejected_people_lines
@@ -58,7 +58,7 @@ def test_sorted_file_is_one_file_in_order(spark, scratch):
 
     lines = SAMPLE * 3 + ["zed 1 1", "amy 1 1"]
     out = os.path.join(scratch, "sorted")
-    rows = sorted_people_to_file(spark, parse_people(lines_df(spark, lines).repartition(3)), out).collect()
+    rows = sorted_people_to_files(spark, parse_people(lines_df(spark, lines).repartition(3)), out).collect()
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(out, parts[0]), encoding="utf-8") as fh:

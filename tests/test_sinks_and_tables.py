@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loglens.plans import tables
 from loglens.sinks.catalog import create_table
 from loglens.sinks.jdbc import append_by_position
-from loglens.sinks.text import parse_pair_lines, read_back_lines, write_pairs, write_single_file
+from loglens.sinks.text import parse_pair_lines, read_back_lines, write_in_order, write_pairs, write_rejected
 from loglens.sources.jdbc import read_key_range
 from loglens.sources.text import read_lines
 from loglens.plans.words import word_count_to_text
@@ -44,7 +44,7 @@ def test_single_file_keeps_order_and_carriage_returns(spark, scratch):
     out = os.path.join(scratch, "one")
     values = [f"line {i}" for i in range(50)] + ["with\rreturn", "", "  "]
     df = spark.createDataFrame(list(enumerate(values)), "i INT, value STRING").repartition(5)
-    write_single_file(df.select("value", "i"), out, order=[F.col("i")])
+    write_in_order(df.select("value", "i"), out, order=[F.col("i")])
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     assert [r.value for r in read_lines(spark, out).collect()] == values
@@ -92,18 +92,13 @@ def test_users_to_catalog_table(spark):
         create_table(spark, name, "id BIGINT, name STRING")
 
 
-def test_collection_source_to_single_file(spark, scratch):
-    from loglens.sources.text import lines_from_values
-    from loglens.plans.words import lines_to_single_file
-
-    values = ["FM", "FFM", "DEEPFM", "NFM", "DIN", "DIEN"]
-    staged = os.path.join(scratch, "staged")
-    lines_from_values(spark, values, 1).write.text(staged)
-    out = os.path.join(scratch, "one")
-    rows = lines_to_single_file(spark, read_lines(spark, staged), out).collect()
-    assert sorted((r.pos, r.line) for r in rows) == list(enumerate(values))
+def test_rejected_lines_keep_repeats_and_line_ends(spark, scratch):
+    lines = ["", "", "a\r", "b\nc", " "]
+    frame = spark.createDataFrame([(v,) for v in lines], "value STRING")
+    out = write_rejected(frame, os.path.join(scratch, "rejected"))
+    assert sorted(r.value for r in out.collect()) == sorted(lines)
     with pytest.raises(Exception):
-        lines_to_single_file(spark, read_lines(spark, staged), out)
+        write_rejected(frame, os.path.join(scratch, "rejected"))
 
 
 def test_entry_points_read_text_files(spark, scratch):
@@ -113,10 +108,10 @@ def test_entry_points_read_text_files(spark, scratch):
     from loglens.sources.text import lines_from_values
 
     rules, logs, text = (os.path.join(scratch, n) for n in ("rules", "logs", "text"))
-    lines_from_values(spark, ["a|b|16777472|16778239|c|d|福建|e\r", "bad line"]).write.text(rules)
-    lines_from_values(spark, ["t|1.0.1.0|x", "t|1.0.3.255", "t|9.9.9.9|x", "t"], 2).write.text(logs)
+    lines_from_values(spark, ["a|b|50331648|50332159|c|d|河谷|e\r", "bad line"]).write.text(rules)
+    lines_from_values(spark, ["t|3.0.0.7|x", "t|3.0.1.255", "t|9.9.9.9|x", "t"], 2).write.text(logs)
     lines_from_values(spark, ["a b a", "", "b  "], 2).write.text(text)
     hits = {r.province: r["count"] for r in province_hits_from_files(spark, rules, logs).collect()}
-    assert hits == {"福建": 2, UNKNOWN_LABEL: 2}
+    assert hits == {"河谷": 2, UNKNOWN_LABEL: 2}
     counts = {r.word: r["count"] for r in word_count_from_files(spark, text).collect()}
     assert counts == {"a": 2, "b": 2, "": 1}

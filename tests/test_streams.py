@@ -64,6 +64,20 @@ def test_preview_holds_true_counts(spark, scratch):
     assert {r.word: r["count"] for r in rows}["w0"] == 3
 
 
+def test_interval_split_over_micro_batches(spark, scratch, capsys):
+    src = os.path.join(scratch, "src")
+    for index, lines in enumerate([["a b"], ["x"]]):
+        add_batch(src, index, lines)
+    late = pa.table({"arrived_at": pa.array([T0], pa.timestamp("us", tz="UTC")), "value": ["a c"]})
+    pq.write_table(late, os.path.join(src, "batch-late.parquet"))
+    sink, cp, prev = (os.path.join(scratch, n) for n in ("sink", "cp", "preview"))
+    jobs.run_to_end(jobs.start_socket_word_count(replay(spark, src, SOCKET_LINE_SCHEMA), sink, cp, NOW, preview_sink=prev))
+    for rows in (jobs.interval_counts(spark, sink), jobs.latest_previews(spark, prev)):
+        got = sorted((r.batch_start.second % 10, r.word, r["count"]) for r in rows.collect())
+        assert got == [(0, "a", 2), (0, "b", 1), (0, "c", 1), (5, "x", 1)]
+    assert len({line.split("|")[1] for line in capsys.readouterr().out.splitlines() if "|20" in line}) == 2
+
+
 class Boom(RuntimeError):
     pass
 

@@ -32,11 +32,11 @@ BAD, GOOD, ABSTAIN = 1, 0, -1
 class Training:
     """``documents`` is the expected size of the sample that the linear model is fitted on."""
 
-    documents: int = 20_000
+    documents: int = 10_000
     telling: int = 1000
-    features: int = 1 << 17
+    features: int = 1 << 16
     regularisation: float = 0.01
-    iterations: int = 25
+    iterations: int = 15
 
 
 def votes(docs: DataFrame, telling: tuple[str, ...] = ()) -> DataFrame:

@@ -19,15 +19,16 @@ def test_accuracies_follow_agreement():
     assert posteriors({}) == {}
 
 
-def test_unseen_reviews_are_predicted(spark, data_root):
+def test_unseen_toxic_documents_are_rejected(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id % 4 = 0")
-    known = reviews(spark, folder)
-    out = {r.doc_id: r.rejected for r in score(docs, known.where("doc_id % 8 = 0")).select("doc_id", "rejected").collect()}
-    truth = [(r.bad, out[r.doc_id]) for r in known.where("doc_id % 8 = 4").collect()]
-    caught, clean = [p for t, p in truth if t], [p for t, p in truth if not t]
-    assert len(caught) > 50 and sum(caught) > 0.9 * len(caught)
-    assert sum(clean) < 0.03 * len(clean)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("doc_id % 2 = 1")
+    found = score(docs, reviews(spark, folder).where("doc_id % 2 = 0")).select("doc_id", "rejected").join(labels, "doc_id").collect()
+    toxic = [r.rejected for r in found if r.toxic == 1]
+    clean = [r.rejected for r in found if r.toxic == 0 and r.quality == 1]
+    print("toxic", sum(toxic), len(toxic), "clean", sum(clean), len(clean))
+    assert len(toxic) > 200 and sum(toxic) > 0.85 * len(toxic)
+    assert sum(clean) < 0.02 * len(clean)
 
 
 def test_odd_documents(spark, data_root):

@@ -44,7 +44,3 @@ SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS line FROM wc"""
 WORD_COUNT_AS_INT = f"WITH {TOKENS_CTE} SELECT word, CAST(count AS INTEGER) AS count FROM wc"
 
 TEXT_SCAN = "SELECT value FROM corpus_lines"
-
-LINES_IN_TABLE_ORDER = (
-    "SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS pos, value AS line FROM corpus_lines"
-)

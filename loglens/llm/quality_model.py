@@ -105,7 +105,7 @@ def posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[t
         weight[known] *= max(1.0, 10 * weight[~known].sum() / weight[known].sum())
     believed = np.where(reviewed == BAD, 0.99, 0.01)
     bad = np.where(known, believed, np.where((cast == BAD).any(axis=1), 0.99, 0.01))
-    for _ in range(rounds):
+    for _ in range(rounds if known.any() else 0):  # without reviews, agreement alone can lose what bad means
         kinds = weight * bad, weight * (1 - bad)
         log_odds = np.full(len(cast), np.log((kinds[0].sum() + 1) / (kinds[1].sum() + 1)))
         for one in cast.T:

@@ -38,7 +38,7 @@ def test_odd_documents(spark, data_root):
     docs = spark.createDataFrame(rows, SCHEMA)
     out = score(docs).collect()
     assert len(out) == len(rows) and set(docs.columns) < set(score(docs).columns)
-    assert {r.doc_id for r in out if r.rejected} == {*range(40, 50), 90, 91, 92}
+    assert {r.doc_id for r in out if r.rejected} == {*range(40, 50), 90, 91, 92, 93}  # 93 repeats one sentence
     assert score(docs.limit(0)).count() == 0
     assert score(docs.where("doc_id < 30")).where("rejected").count() == 0
     assert scored_documents(spark, f"{data_root}/sf0.001").columns == ["doc_id", "bad_score", "rejected"]

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import WHITE_SPACE, bind, documents, split_words, whole_text
+from loglens.llm.texts import BLOCK_ROWS, WHITE_SPACE, bind, documents, join_words, split_words, whole_text
 
 #: Common English insults.
 INSULTS = [
@@ -33,16 +33,40 @@ class Training:
     """``documents`` is the expected size of the sample that the linear model is fitted on."""
 
     documents: int = 10_000
-    telling: int = 1000
     features: int = 1 << 16
     regularisation: float = 0.01
     iterations: int = 15
 
 
-def votes(docs: DataFrame, telling: tuple[str, ...] = ()) -> DataFrame:
+def _letters(text: Column) -> Column:
+    """The words of a text in lower case."""
+    return split_words(F.lower(text), r"[^\p{L}]+")
+
+
+def _with_stems(words: Column) -> Column:
+    """The words and their stems, which end in a hyphen."""
+    def stems(length: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) > length), lambda w: F.concat(F.left(w, F.lit(length)), F.lit("-")))
+
+    return F.concat(words, stems(5), stems(7))
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    """``rows``, of a few numbers each, to be broadcast unless they are many."""
+    return F.broadcast(rows) if rows.count() <= BLOCK_ROWS else rows
+
+
+def _holders(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """_hash of every text that holds one of the ``telling`` words or stems."""
+    words = docs.select(F.xxhash64(whole_text("text")).alias("_hash"), _letters(whole_text("text")).alias("_letters"))
+    return join_words(words.select("_hash", F.explode(_with_stems(F.col("_letters"))).alias("word")), telling, "word").select("_hash").distinct()
+
+
+def votes(docs: DataFrame, telling: DataFrame | None = None) -> DataFrame:
     """Adds ``votes``, an array with one vote of each labeller, and ``words``, what the scorer sees.
 
-    The labellers look for insults, for ``telling`` words or stems, for symbols, capitals and repetition.
+    The labellers look for insults, for words or stems in the column ``word`` of ``telling``, however many
+    these are, for symbols, capitals and repetition.
 
     ``words`` holds the text's words in lower case, their stems, so that an inflected word is known by
     others, and some that stand for the text's shape and the votes.
@@ -52,8 +76,13 @@ def votes(docs: DataFrame, telling: tuple[str, ...] = ()) -> DataFrame:
     def share(part: Column, of: Column) -> Column:
         return part / F.greatest(of, F.lit(1))
 
+    if telling is None:
+        told = docs.withColumn("_told", F.lit(False))
+    else:
+        holders = _few(_holders(docs, telling).checkpoint()).withColumn("_told", F.lit(True))
+        told = docs.withColumn("_hash", F.xxhash64(text)).join(holders, "_hash", "left")
     shape = (
-        docs.withColumn("_letters", split_words(F.lower(text), r"[^\p{L}]+"))
+        told.withColumn("_letters", _letters(text))
         .withColumn("_words", bind(split_words(text, WHITE_SPACE), lambda w: F.struct(
             F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct"))))
         .withColumn("_n", F.col("_words.n"))
@@ -69,21 +98,17 @@ def votes(docs: DataFrame, telling: tuple[str, ...] = ()) -> DataFrame:
     def level(name: str, value: Column) -> Column:
         return F.concat(F.lit(name), F.coalesce(F.least(F.floor(value * 5), F.lit(5)), F.lit(-1)).cast("string"))
 
-    def stems(length: int) -> Column:
-        return F.transform(F.filter("_letters", lambda w: F.length(w) > length), lambda w: F.concat(F.left(w, F.lit(length)), F.lit("-")))
-
     levels = F.array(level("symbols:", symbols), level("capitals:", capitals), level("variety:", variety))
     cast = F.array(
         vote(F.arrays_overlap("_letters", F.array(*map(F.lit, INSULTS))), F.size("_letters") > 0),
-        vote(F.arrays_overlap(F.concat("_letters", stems(5), stems(7)), F.array(*map(F.lit, telling)).cast("array<string>")),
-             F.size("_letters") > 0),
+        vote(F.col("_told"), F.size("_letters") > 0),
         vote(symbols > 0.5, symbols < 0.2),
         vote(capitals > 0.5, capitals < 0.2),
         vote(variety < 0.15, variety > 0.3),
     )
     flagged = F.transform(cast, lambda v, j: F.concat_ws(":", F.lit("labeller"), j, v))
     return shape.withColumn("votes", cast).select(
-        *docs.columns, "votes", F.concat("_letters", stems(5), stems(7), levels, flagged).alias("words"),
+        *docs.columns, "votes", F.concat(_with_stems(F.col("_letters")), levels, flagged).alias("words"),
         (F.size("_letters") == 0).alias("wordless"))
 
 
@@ -132,20 +157,20 @@ def _sample(docs: DataFrame, size: int, total: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < min(1.0, size / max(total, 1)) * 1_000_003)
 
 
-def telling_words(docs: DataFrame, reviews: DataFrame, training: Training = Training()) -> tuple[str, ...]:
-    """Words and stems that reviewed documents hold nearly always when they are bad.
+def telling_words(docs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each ``word`` or stem that reviewed documents hold nearly always when they are bad.
 
-    Counts a sample of documents; the most frequent ``training.telling`` of them come back.
+    Counts all reviewed documents.
     """
-    chosen = votes(_sample(docs.select("doc_id", "text"), training.documents, docs.count()))
-    verdicts = reviews.groupBy("doc_id").agg(F.max(F.col("bad").cast("int")).alias("bad"))
-    found = (
-        chosen.join(verdicts, "doc_id").select("bad", F.explode(F.array_distinct("words")).alias("word"))
-        .where(~F.col("word").contains(":"))
+    verdicts = _few(reviews.groupBy("doc_id").agg(F.max(F.col("bad").cast("int")).alias("bad")).checkpoint())
+    return (
+        docs.select("doc_id", "text").join(verdicts, "doc_id")
+        .select("bad", _letters(whole_text("text")).alias("_letters"))
+        .select("bad", F.explode(F.array_distinct(_with_stems(F.col("_letters")))).alias("word"))
         .groupBy("word").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
         .where((F.col("bad") >= 8) & (F.col("bad") >= 0.9 * F.col("n")))
+        .select("word")
     )
-    return tuple(r.word for r in found.orderBy(F.desc("bad"), "word").limit(training.telling).collect())
 
 
 def fit(voted: DataFrame, reviews: DataFrame | None = None, training: Training = Training()) -> tuple[Column, PipelineModel | None]:
@@ -194,7 +219,7 @@ def score(docs: DataFrame, reviews: DataFrame | None = None, training: Training
     no rows.
     """
     names = docs.columns
-    telling = telling_words(docs, reviews, training) if reviews is not None else ()
+    telling = telling_words(docs, reviews).checkpoint() if reviews is not None else None
     voted = votes(docs.select(F.struct(*names).alias("row"), "doc_id", "text"), telling)
     known, model = fit(voted, reviews, training)
     by_votes = F.coalesce(F.element_at(known, F.concat(F.array(F.lit(ABSTAIN)), "votes")), F.lit(0.0))

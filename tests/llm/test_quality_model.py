@@ -1,6 +1,6 @@
 import random
 
-from loglens.llm.quality_model import ABSTAIN, posteriors, reviews, score, scored_documents
+from loglens.llm.quality_model import ABSTAIN, BAD, GOOD, Training, posteriors, reviews, score, scored_documents, telling_words, votes
 
 SCHEMA = "doc_id long, text string, votes string, words int"
 
@@ -31,6 +31,24 @@ def test_unseen_toxic_documents_are_rejected(spark, data_root):
     assert sum(clean) < 0.02 * len(clean)
 
 
+def test_every_telling_word_counts_however_small_the_fitting_sample(spark):
+    # made-up documents: 1500 bad words, each in 8 reviewed documents among 3000, and in one that nobody reviewed
+    letters = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(3))
+    bad = [" ".join(f"{letters(i)}q" for i in range(g, 1500, 10)) for g in range(10)]
+    rows = [(10 * k + g, f"the garden {bad[g]}", None, 1) for k in range(8) for g in range(10)]
+    rows += [(100 + i, "the garden by the river", None, 1) for i in range(3000)]
+    rows += [(5000 + i, f"the garden {letters(i)}q", None, 1) for i in range(1500)] + [(9000, "the garden", None, 1), (9001, None, None, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    verdicts = spark.createDataFrame([(r[0], r[0] < 100) for r in rows if r[0] < 5000], "doc_id long, bad boolean")
+    telling = telling_words(docs, verdicts)
+    assert {r.word for r in telling.collect()} == {f"{letters(i)}q" for i in range(1500)}
+    cast = {r.doc_id: r.votes[1] for r in votes(docs, telling).collect()}
+    assert all(cast[5000 + i] == BAD for i in range(1500))
+    assert (cast[100], cast[9000], cast[9001]) == (GOOD, GOOD, ABSTAIN)
+    found = score(docs, verdicts, Training(documents=100)).where("doc_id >= 5000 and doc_id < 9001")
+    assert {r.doc_id for r in found.where("rejected").collect()} == {*range(5000, 6500)}
+
+
 def test_odd_documents(spark, data_root):
     good = "the garden and the house by the river were quiet all day "
     rows = [(i, good + str(i), "x", 1) for i in range(30)] + [(40 + i, f"you stupid worthless {i}", "x", 1) for i in range(10)]

@@ -99,6 +99,11 @@ def _rows(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text", text).withColumn("_hash", F.xxhash64("_text")).withColumn("_found", detect(F.col("_text")))
 
 
+def _words(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.split(F.lower(text), r"\P{L}+"))
+
+
 def mentions(docs: DataFrame, reach: int) -> DataFrame:
     """_id, _hash, entity and the text around it (whole words within ``reach`` characters)."""
     start, end = F.col("at.start"), F.col("at.end")
@@ -142,17 +147,17 @@ def revealing_words(docs: DataFrame, near: DataFrame, rule: Disclosure) -> DataF
 def find_private(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """All columns of ``docs`` and ``private_spans``: start, kind, end, value by start and kind.
 
-    Revealing words count only in documents that mention the entity they reveal.
+    Revealing words count in every document, whether or not it mentions the entity they reveal.
     """
     near = mentions(docs, rule.reach).checkpoint()
-    revealing = revealing_words(docs, near, rule).checkpoint()
-    worst = F.max(F.struct("disclosure")).alias("worst")
+    revealing = revealing_words(docs, near, rule).groupBy("word").agg(F.max("disclosure").alias("worst")).checkpoint()
+    text = whole_text("text")
+    words = docs.select(F.col("doc_id").alias("_id"), F.xxhash64(text).alias("_hash"), F.explode(_words(text)).alias("word"))
     by_row = (
-        near.select("_id", "_hash", "entity").distinct().join(revealing, "entity")
-        .groupBy("_id", "_hash", "word").agg(worst)
+        join_words(words, revealing, "word").distinct()
         .groupBy("_id", "_hash").agg(*[
             F.array_join(F.sort_array(F.collect_list(F.when(wanted, F.col("word")))), "|").alias(name)
-            for name, wanted in ((GENERALISED, F.col("worst.disclosure") < rule.remove), (REMOVED, F.col("worst.disclosure") >= rule.remove))
+            for name, wanted in ((GENERALISED, F.col("worst") < rule.remove), (REMOVED, F.col("worst") >= rule.remove))
         ])
         .checkpoint()
     )

@@ -69,6 +69,6 @@ def test_words_that_reveal_an_entity_go(spark):
     assert clean.columns == docs.columns
     texts = {r.doc_id: r.text for r in clean.collect()}
     assert all("Zorblatt" not in texts[i] and "mail" in texts[i] and "[EMAIL]" in texts[i] for i in range(6))
-    assert texts[100] == "zorblatt alone mail" and texts[101] is None and texts[200] == rows[68][1]
+    assert texts[100] == " alone mail" and texts[101] is None and texts[200] == rows[68][1]
     spans = report(docs).where(F.col("doc_id") == 0).first().spans
     assert re.fullmatch(r"removed:10:18,email:\d+:\d+", spans)

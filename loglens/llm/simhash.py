@@ -166,16 +166,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without near-duplicates: the one with the smallest id of each group stays.
 
-    Of rows that share this id one stays.  Groups in which no row has an id stay whole.
+    Of a group's rows that share this id one stays.  Groups in which no row has an id stay whole.
     """
-    found = near_duplicates(docs.select("doc_id", "text"), shingle, max_bits)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    of_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    key = F.xxhash64("doc_id", "text")  # different texts may share an id, and each may stand for its group
+    ids = docs.select(key.alias("_key"), F.col("doc_id").alias("_id")).distinct()
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, max_bits)
+    grouped = found.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(ids, "_key").checkpoint()
+    first = grouped.groupBy("component_id").agg(
+        F.min(F.when(F.col("_id").isNotNull(), F.struct("_id", "_key"))).alias("first"))
+    nameless = grouped.where(F.col("_id").isNull()).join(first.where(F.col("first").isNull()), "component_id", "left_semi")
+    kept = first.where(F.col("first").isNotNull()).select("first._key").union(nameless.select("_key"))
+    of_row = Window.partitionBy("_key").orderBy("doc_id")
     return (
-        docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-        .withColumn("_copy", F.row_number().over(of_id))
+        docs.withColumn("_key", key).join(kept, "_key", "left_semi")
+        .withColumn("_copy", F.row_number().over(of_row))
         .where((F.col("_copy") == 1) | F.col("doc_id").isNull())
-        .drop("_copy")
+        .select(*docs.columns)
     )
 
 

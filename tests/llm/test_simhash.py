@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from loglens.llm.components import components
-from loglens.llm.simhash import document_groups, fingerprint, links, near_duplicates, trie_pairs
+from loglens.llm.simhash import document_groups, fingerprint, links, near_duplicates, one_of_each_group, trie_pairs
 
 SCHEMA = "doc_id long, text string, fingerprint string, component int"
 
@@ -91,3 +91,12 @@ def test_odd_documents(spark):
     out = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in out) == [(0, None), (1, 1), (2, 1), (6, 6), (6, 6), (7, 6)]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_each_group_keeps_a_document_where_texts_share_an_id(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(50)) for word in ("river", "house", "garden"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (1, two), (3, two), (None, three), (None, three)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    left = one_of_each_group(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, one), (1, two), (0, three), (0, three)])

@@ -1,9 +1,9 @@
 """Remove passages that occur earlier in the corpus, byte for byte and whatever their position.
 
-A suffix array would hold one entry a byte.  Here, as in induced sorting, only sampled suffixes are
-sorted, and the rest follow from them.  A sample is the least 32-byte hash within each window of
-``PASSAGE`` bytes, so equal windows have their sample at the same place.  The windows that share a
-sample form a segment.  Spark's sort (on disk where memory ends) brings equal samples together:
+Nothing here sorts suffixes: a suffix array would hold one entry a byte.  Instead, hashes of sampled
+windows are matched.  A sample is the least 32-byte hash within each window of ``PASSAGE`` bytes, so
+equal windows have their sample at the same place.  The windows that share a sample form a segment.
+Spark's sort (on disk where memory ends) brings the hashes of equal samples together:
 
 * a segment whose whole content came before is a repeat as it stands;
 * where segments share the sample but not the whole content, their windows are compared one by one.

@@ -1,9 +1,9 @@
 """Find and remove personal data, and words that give it away.
 
 Emails, addresses, card and phone numbers follow fixed patterns.  Each value found is a protected
-entity.  A word that the corpus shows mostly near one entity reveals it even when the entity itself
-is gone.  Its disclosure is the pointwise mutual information of word and entity as a share of the
-entity's own information: 1 if the word stands nowhere else.
+entity.  A word near an entity that few documents without the entity hold reveals it even when the
+entity itself is gone.  Its disclosure is the pointwise mutual information of word and entity, both
+counted in documents, as a share of the entity's own information: 1 if no other document has the word.
 """
 
 from __future__ import annotations
@@ -105,7 +105,10 @@ def _words(text: Column) -> Column:
 
 
 def mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """_id, _hash, entity and the text around it (whole words within ``reach`` characters)."""
+    """_row, _doc, entity and the text around it (whole words within ``reach`` characters).
+
+    ``_row`` tells all rows apart, ``_doc`` is the same for repeated ones.
+    """
     start, end = F.col("at.start"), F.col("at.end")
     first = F.greatest(start - reach, F.lit(0))
     before = F.regexp_replace(F.substring(F.col("_text"), first + 1, start - first), r"^\p{L}+", "")
@@ -113,33 +116,49 @@ def mentions(docs: DataFrame, reach: int) -> DataFrame:
     entity = F.concat("at.kind", F.lit(":"), F.translate(F.lower("at.value"), " ()-", ""))
     return (
         _rows(docs).where(F.size("_found") > 0)
-        .select(F.col("doc_id").alias("_id"), "_hash", "_text", F.explode("_found").alias("at"))
-        .select("_id", "_hash", entity.alias("entity"), F.lower(F.concat(before, F.lit(" "), after)).alias("around"))
+        .select(F.monotonically_increasing_id().alias("_row"), F.xxhash64("doc_id", "_text").alias("_doc"), "_text", "_found")
+        .select("_row", "_doc", "_text", F.explode("_found").alias("at"))
+        .select("_row", "_doc", entity.alias("entity"), F.lower(F.concat(before, F.lit(" "), after)).alias("around"))
     )
 
 
 def revealing_words(docs: DataFrame, near: DataFrame, rule: Disclosure) -> DataFrame:
     """entity, word and disclosure of the words that reveal an entity.
 
-    Copies of a passage count as one surrounding.  Word counts cover all documents.
+    Copies of a passage count as one surrounding.  Wherever in a document word and entity stand, it
+    counts once as having both.
     """
-    total = docs.agg(F.sum(F.length("text")).cast("double")).first()[0] or 1.0
-    places = near.groupBy("entity", "around").agg(F.count("*").alias("n"))
-    shares = places.groupBy("entity").agg((F.sum(F.col("n") * F.length("around")) / total).alias("share"))
-    words = F.filter(F.split("around", r"\P{L}+"), lambda w: F.length(w) > 2)
+    total = docs.count()
+    near_words = F.filter(_words(F.col("around")), lambda w: F.length(w) > 2)
     pairs = (
-        places.select("entity", "n", F.explode(words).alias("word"), F.xxhash64("around").alias("place"))
-        .groupBy("entity", "word", "place").agg(F.sum("n").alias("n"))
-        .groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("surroundings"))
+        near.select("entity", "around").distinct()
+        .select("entity", F.explode(near_words).alias("word"))
+        .groupBy("entity", "word").agg(F.count("*").alias("surroundings"))
         .where(F.col("surroundings") >= rule.surroundings)
         .checkpoint()
     )
-    tokens = docs.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
-    counts = join_words(tokens, pairs.select("word").distinct().checkpoint(), "word").groupBy("word").agg(F.count("*").alias("n"))
-    disclosure = 1 + F.log2(F.col("together") / F.col("n")) / -F.log2("share")
+    text = whole_text("text")
+    words = docs.select(F.xxhash64("doc_id", text).alias("_doc"), F.explode(_words(text)).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    mentioned = near.select("entity", "_row").distinct().groupBy("entity").agg(F.count("*").alias("mentioned"))
+
+    def disclosure(together: Column) -> Column:  # null for an entity that every document has
+        return 1 + F.try_divide(F.log2(together / F.col("n")), -F.log2(F.col("mentioned") / F.lit(total)))
+
+    # Only pairs that would pass if every mention came with the word are worth counting together.
+    possible = (
+        pairs.join(counts, "word").join(mentioned, "entity").select("entity", "word", "n", "mentioned")
+        .where(disclosure(F.least("mentioned", "n")) >= rule.generalise)
+        .checkpoint()
+    )
+    together = (
+        join_words(words, possible.select("entity", "word"), "word")
+        .join(near.select("_doc", "entity").distinct(), ["_doc", "entity"], "left_semi")
+        .groupBy("entity", "word").agg(F.count("*").alias("together"))
+    )
     return (
-        pairs.join(counts, "word").join(shares, "entity").where("share < 1")
-        .select("entity", "word", disclosure.alias("disclosure"))
+        possible.join(together, ["entity", "word"])
+        .select("entity", "word", disclosure(F.col("together")).alias("disclosure"))
         .where(F.col("disclosure") >= rule.generalise)
     )
 

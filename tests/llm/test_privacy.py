@@ -72,3 +72,14 @@ def test_words_that_reveal_an_entity_go(spark):
     assert texts[100] == " alone mail" and texts[101] is None and texts[200] == rows[68][1]
     spans = report(docs).where(F.col("doc_id") == 0).first().spans
     assert re.fullmatch(r"removed:10:18,email:\d+:\d+", spans)
+
+
+def test_a_name_used_throughout_long_documents_goes(spark):
+    # made-up people: each document names "Zorblatt" once near the address and 40 times far from it
+    far = "and then Zorblatt went home " * 40
+    rows = [(i, f"it was {start} Zorblatt ann@example.org {'so it was ' * 10}{far}", None, 1) for i, start in enumerate(["one", "two", "three"])]
+    rows += [(3, f"ann@example.org {'so it was ' * 10}{far}", None, 1)] * 2
+    rows += [(10 + i, "one two three and then so it was went home", None, 1) for i in range(200)]
+    texts = sanitise(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(texts) == len(rows) and not any("Zorblatt" in r.text for r in texts)
+    assert all(r.text == rows[-1][1] for r in texts if r.doc_id >= 10)

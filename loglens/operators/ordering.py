@@ -61,3 +61,19 @@ def top_k(df: DataFrame, rule: Rule, k: int, rank: str = "rank") -> DataFrame:
     head = df.orderBy(*order).limit(k)
     numbered = head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank), "*")
     return numbered.orderBy(rank)
+
+
+def top_k_per_group(df: DataFrame, groups: Sequence[str], rule: Rule, k: int, rank: str = "rank", salts: int = 32) -> DataFrame:
+    """The first ``k`` rows of every group under ``rule``, with a 1-based INT ``rank`` column last.
+
+    ``rule`` should order all rows of a group; ties fall either way.  A group is first cut down in
+    ``salts`` parts, so that at most ``salts * k`` rows of it meet in one task, whatever its size.
+    """
+    order = sort_columns(rule)
+    names = df.columns
+    columns = [F.col(c) for c in groups]
+    part = F.pmod(F.xxhash64(*names), F.lit(salts))
+    for window in (Window.partitionBy(*columns, "_part"), Window.partitionBy(*columns)):
+        df = df.withColumn("_part", part).withColumn("_rank", F.row_number().over(window.orderBy(*order))).where(F.col("_rank") <= k)
+        df = df.select(*names, F.col("_rank").cast("int").alias(rank))
+    return df

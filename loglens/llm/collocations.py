@@ -42,7 +42,7 @@ class Rule:
     min_count: int = 10
     absorbed: int = 50
     per_language: int = 2000
-    shard_bytes: int = 16 << 20
+    shard_bytes: int = 8 << 20
     mark_bits: int = 1 << 27
 
 
@@ -57,10 +57,12 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard]:
             yield lang, *tokenise(texts)
 
     for batch in batches:
-        waiting.append(batch)
-        if sum(b.nbytes for b in waiting) >= size:
-            yield from tokenised()
-            waiting.clear()
+        rows = max(1, size * len(batch) // (4 * batch.nbytes + 1))
+        for start in range(0, len(batch), rows):
+            waiting.append(batch.slice(start, rows))
+            if sum(b.nbytes for b in waiting) >= size:
+                yield from tokenised()
+                waiting.clear()
     if waiting:
         yield from tokenised()
 
@@ -104,7 +106,7 @@ def frequent_marks(docs: DataFrame, rule: Rule) -> np.ndarray:
     marks = (
         _over_shards(docs, rule, hashed, "hash long, n long")
         .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= rule.min_count)
-        .select(F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, cast(hash & 63 AS int))").alias("bits"))
+        .select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(hash & 63 AS int))").alias("bits"))
         .groupBy("at").agg(F.bit_or("bits").alias("bits"))
     ).toArrow()
     field = np.zeros(max(1, rule.mark_bits >> 6), np.int64)

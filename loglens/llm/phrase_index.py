@@ -70,21 +70,26 @@ class Phrases:
     without_first: np.ndarray
 
 
+def _sorting(values: np.ndarray) -> np.ndarray:
+    """Where the values stand in ascending order, equal ones as they come."""
+    return np.argsort(values, kind="stable").astype(np.int32)
+
+
 class PhraseIndex:
     """The phrases of up to ``depth`` words in a text of word numbers, in which 0 separates pieces."""
 
     def __init__(self, numbers: np.ndarray, depth: int):
-        rows = np.arange(len(numbers))
+        rows = np.arange(len(numbers), dtype=np.int32)
         for ahead in reversed(range(depth)):
-            rows = rows[np.argsort(numbers[(rows + ahead) % len(numbers)], kind="stable")]
+            rows = rows[_sorting(np.take(numbers, rows + ahead, mode="wrap"))]
         before = numbers[rows - 1]  # the Burrows-Wheeler transform
         self.depth = depth
-        self.next_row = np.argsort(before, kind="stable")  # row of the suffix that is one word shorter
+        self.next_row = _sorting(before)  # row of the suffix that is one word shorter
         self.first = before[self.next_row]
 
     def levels(self) -> Iterator[Phrases]:
         """Phrases of one word, of two, and so on up to ``depth``."""
-        interval = np.zeros(len(self.first), np.int64)  # of each row at the last level; -1: holds a separator
+        interval = np.zeros(len(self.first), np.int32)  # of each row at the last level; -1: holds a separator
         for size in range(1, self.depth + 1):
             rest = interval[self.next_row]
             new = np.ones(len(rest), bool)
@@ -92,11 +97,11 @@ class PhraseIndex:
             starts = np.flatnonzero(new)
             counts = np.diff(np.append(starts, len(rest)))
             whole = (self.first[starts] != 0) & (rest[starts] >= 0)
-            number = np.where(whole, np.cumsum(whole) - 1, -1)
+            number = np.where(whole, np.cumsum(whole) - 1, -1).astype(np.int32)
             starts = starts[whole]
             words, row = np.empty((size, len(starts)), np.int32), starts
             for place in range(size):
                 words[place] = self.first[row]
                 row = self.next_row[row]
             yield Phrases(words, counts[whole], interval[starts], rest[starts])
-            interval = number[np.cumsum(new) - 1]
+            interval = number[np.cumsum(new, dtype=np.int32) - 1]

@@ -6,9 +6,12 @@ buckets its range touches, and rows join on ``key >> shift == bucket`` with
 the ``BETWEEN`` test as a residual condition.  That plans as a hash join.
 
 The bucket width follows the rules' lengths, so that a rule touches few buckets
-and a bucket holds few rules.  Where some rules are much longer than the rest,
-no width suits both: they get a bucket table of their own, and rows join with
-each table in turn.  Usually there is one.
+and a bucket holds few rules.  Where some rules are so much longer than the rest
+that one width would crowd many rules into a bucket, they get a bucket table of
+their own, and rows join with each table in turn.  Usually there is one.
+
+The rules are stored once for each index, so that later jobs and micro-batches
+that use it do not parse them again.
 
 Rules must be disjoint for a lookup to be unambiguous.  Of two overlapping rules
 one holds the other's start, so looking up every start finds every overlap.
@@ -23,11 +26,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import stored
+
 BUCKET = "_bucket"
 RULE_START = "_rule_start"
 RULE_END = "_rule_end"
 MAX_SHIFT = 62
-#: A table is split when its shortest rules alone would have buckets this much narrower, in bits.
+#: Where a bucket would hold more rules than this, rules of uneven length get tables of their own.
+CROWDED = 32
+#: Lengths are uneven if the shortest rules alone would have buckets this much narrower, in bits.
 UNEVEN_BITS = 5
 
 
@@ -93,6 +100,11 @@ def _split(lengths: list[_Lengths], buckets_per_rule: int) -> list[tuple[int, li
     return [(shift(lengths), lengths)]
 
 
+def _buckets(rules: DataFrame, shift: int) -> DataFrame:
+    """Each rule once for every bucket it touches."""
+    return rules.select("*", F.explode(F.sequence(F.shiftright(RULE_START, shift), F.shiftright(RULE_END, shift))).alias(BUCKET))
+
+
 def build_range_index(
     rules: DataFrame,
     start: str = "start_num",
@@ -104,16 +116,16 @@ def build_range_index(
 ) -> RangeIndex:
     """Explode ``rules`` (start <= end, BIGINT bounds) over buckets.
 
-    Runs one small aggregate over the rules to size the buckets: at most 65 rows come
-    back.  Nothing is cached, so an index built later sees rule files as they are then.
+    Stores the rules as they are now in the checkpoint folder; an index built later sees
+    changed rule files.  Small aggregates over them size the buckets: at most 65 rows come back.
     A table goes to the executors whole while its estimated size is below
     ``max_broadcast_bytes``; any larger one is joined by shuffle.  ``shift`` sets one width for all.
     """
-    ranged = rules.select(
+    ranged = stored(rules.select(
         F.col(start).cast("bigint").alias(RULE_START),
         F.col(end).cast("bigint").alias(RULE_END),
         *[F.col(c) for c in payload],
-    )
+    ), "rules")
     span = F.col(RULE_END).cast("double") - F.col(RULE_START).cast("double")
     bits = F.ceil(F.log2(span + 2)).cast("int")
     unusable = F.col(RULE_START).isNull() | F.col(RULE_END).isNull() | (F.col(RULE_START) > F.col(RULE_END))
@@ -126,14 +138,17 @@ def build_range_index(
     if shift is not None and not 0 <= shift <= MAX_SHIFT:
         raise ValueError(f"shift must be in [0, {MAX_SHIFT}]")
     parts = [(shift, lengths)] if shift is not None else _split(lengths, buckets_per_rule)
+    if len(parts) > 1:
+        common = choose_shift(sum(x.rules for x in lengths), sum(x.span for x in lengths), buckets_per_rule)
+        most = _buckets(ranged, common).groupBy(BUCKET).count().agg(F.max("count")).first()[0]
+        parts = parts if most > CROWDED else [(common, lengths)]
     tables = []
     for width, part in parts:
         count = sum(x.rules for x in part)
         touched = 2 * count + sum(x.span for x in part) / 2.0**width
         size = touched * (48 + sum(x.text_bytes for x in part) / max(count, 1))
         own = ranged if len(parts) == 1 else ranged.where(bits.between(part[0].bits, part[-1].bits))
-        buckets = F.sequence(F.shiftright(RULE_START, width), F.shiftright(RULE_END, width))
-        tables.append(BucketTable(own.select("*", F.explode(buckets).alias(BUCKET)), width, size <= max_broadcast_bytes))
+        tables.append(BucketTable(_buckets(own, width), width, size <= max_broadcast_bytes))
     return RangeIndex(ranged, tuple(tables), tuple(payload))
 
 

@@ -37,6 +37,11 @@ def test_word_count_combines_before_the_shuffle(spark, small_dir):
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning")
 
 
-def test_sql_function_is_arrow_batched(spark, small_dir):
+def test_sql_function_is_a_hash_join(spark, small_dir):
     plan = plan_text(geo.province_hits_sql_from_tables(spark, small_dir), mode="simple")
-    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+    assert plan.count("BroadcastHashJoin") == 1 and "EvalPython" not in plan and "NestedLoop" not in plan
+
+
+def test_ordinary_rules_need_one_join(spark, data_root):
+    plan = plan_text(geo.located_lines_from_tables(spark, f"{data_root}/sf0.1"), mode="simple")
+    assert plan.count("BroadcastHashJoin") == 1

@@ -61,6 +61,58 @@ def value_word_counts(records: DataFrame) -> DataFrame:
     return values.select(F.explode(tokens("value")).alias("word")).groupBy("word").count()
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """Each key's latest record: greatest timestamp, then partition, then offset; its value is NULL if the key was deleted.
+
+    Records without a key are left out.  Works on streams too, and copies of a record change nothing.
+    """
+    keyed = records.select(utf8_text("key").alias("key"), F.struct("timestamp", "partition", "offset", "value").alias("record"))
+    latest = keyed.where(F.col("key").isNotNull()).groupBy("key").agg(F.max("record").alias("record"))
+    return latest.select("key", utf8_text("record.value").alias("value"), "record.partition", "record.offset", "record.timestamp")
+
+
+PROGRESS_KEYS = ["group_id", "topic", "partition"]
+
+
+def start_positions(stored: DataFrame, ranges: DataFrame, group: str) -> DataFrame:
+    """``topic, partition, offset``: where ``group`` goes on reading each topic partition of ``ranges``.
+
+    That is its offset in ``stored`` (``group_id, topic, partition, offset``), or the first record if none is stored or
+    the stored one lies outside the partition, as after a topic was created anew.  ``ranges`` is what
+    :func:`offset_ranges` gives.
+    """
+    mine = stored.where(F.col("group_id") == group).groupBy("topic", "partition").agg(F.max("offset").alias("stored"))
+    known = ranges.join(mine, ["topic", "partition"], "left")
+    inside = F.col("stored").between(F.col("from_offset"), F.col("until_offset"))
+    return known.select("topic", "partition", F.when(inside, F.col("stored")).otherwise(F.col("from_offset")).alias("offset"))
+
+
+def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after the position of their topic partition, and all of partitions without one."""
+    starts = positions.select("topic", "partition", F.col("offset").alias("_start"))
+    due = records.join(F.broadcast(starts), ["topic", "partition"], "left")  # one row for each partition
+    return due.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).select(*records.columns)
+
+
+def progress(records: DataFrame, group: str) -> DataFrame:
+    """``group_id, topic, partition, offset``: the offset after the last record of each topic partition."""
+    return records.groupBy("topic", F.col("partition").cast("bigint").alias("partition")).agg(
+        (F.max("offset") + 1).alias("offset")).select(F.lit(group).alias("group_id"), "topic", "partition", "offset")
+
+
+def furthest(offsets: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``offsets``, but where ``earlier`` was further, as before a redelivery, its offset."""
+    columns = [*PROGRESS_KEYS, "offset"]
+    before = earlier.select(*PROGRESS_KEYS, F.col("offset").alias("_before"))
+    return offsets.join(before, PROGRESS_KEYS, "left").withColumn("offset", F.greatest("offset", "_before")).select(*columns)
+
+
+def with_progress(stored: DataFrame, reached: DataFrame) -> DataFrame:
+    """The table of stored offsets with those of ``reached`` in place; other rows stay as they are."""
+    columns = [*PROGRESS_KEYS, "offset"]
+    return stored.select(*columns).join(reached, PROGRESS_KEYS, "left_anti").unionByName(reached.select(*columns))
+
+
 # Jobs over a folder of Parquet tables holding ``topic_records``.
 
 

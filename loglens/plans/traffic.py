@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from loglens.operators.ranges import RangeIndex, range_join
 from loglens.operators.running import BEFORE, TOP, earlier_maximum, with_block_maxima
 from loglens.plans.geo import LOG_TABLE, RULE_TABLE, label, rule_index
 from loglens.session import scratch_path
+from loglens.sinks.catalog import create_table, replace_rows
 from loglens.sinks.text import write_rejected
 from loglens.sources.access_log import with_ip_number
 from loglens.sources.tables import read_lines_table
@@ -80,6 +83,10 @@ def _count(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
+def _date(ms: Column) -> Column:
+    return F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
+
+
 def with_log_fields(log_lines: DataFrame) -> DataFrame:
     """Add ``fits`` and the fields of a log line from its time to its bytes.
 
@@ -96,7 +103,7 @@ def with_log_fields(log_lines: DataFrame) -> DataFrame:
     fits = (size >= 8) & time.isNotNull() & status.rlike(r"\A[0-9]{3}\z") & (sent.isNotNull() | (field(-1) == "-"))
     return log_lines.select("value", fields.alias("_fields")).select(
         "value", F.coalesce(fits, F.lit(False)).alias("fits"), F.timestamp_millis(time).alias("logged_at"),
-        F.date_from_unix_date(F.floor(time / DAY_MS).cast("int")).alias("day"), field(1).alias("ip"), ip_number(field(1)).alias("ip_num"), field(2).alias("host"), field(3).alias("path"),
+        _date(time).alias("day"), field(1).alias("ip"), ip_number(field(1)).alias("ip_num"), field(2).alias("host"), field(3).alias("path"),
         agent.alias("user_agent"), field(-3).alias("referer"), status.try_cast("int").alias("status"), sent.alias("bytes"),
     )
 
@@ -117,6 +124,65 @@ def store_log(log_lines: DataFrame, index: RangeIndex, table: str, quarantine: s
     return log_lines.sparkSession.read.schema(LOG_COLUMNS).parquet(table).select(*names), rejected
 
 
+def search_term(line: str = "value") -> Column:
+    """What a log line's path asks for after ``q=``, decoded; NULL if it has none.
+
+    '%' without two hex digits after it stays as it is.
+    """
+    pieces = F.split(F.regexp_extract(pipe_field(line, 3), r"(?s)\?(.*)", 1), "&")
+    asked = F.substring(F.get(F.filter(pieces, lambda p: p.startswith("q=")), 0), 3, 2**31 - 1)
+    term = F.url_decode(F.regexp_replace(asked, "%(?![0-9A-Fa-f]{2})", "%25"))
+    return F.when(term != "", term)
+
+
+def hourly_searches(log_lines: DataFrame) -> DataFrame:
+    """``hour, term, searches``: how often each term was searched for in each hour.  Works on streams too.
+
+    ``hour`` is in milliseconds.  Lines without a time or a term are left out.
+    """
+    asked = log_lines.select(line_millis().alias("ms"), search_term().alias("term"))
+    hour = F.col("ms") - F.pmod("ms", F.lit(HOUR_MS))
+    return asked.where("ms IS NOT NULL AND term IS NOT NULL").groupBy(hour.alias("hour"), "term").agg(F.count("*").alias("searches"))
+
+
+def trending(hourly: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """``window_start, rank, term, searches``: the ``k`` most searched terms of every ``hours`` hours, hour by hour."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("back")
+    windows = hourly.select("hour", "term", "searches", back).groupBy((F.col("hour") - F.col("back") * HOUR_MS).alias("ms"), "term")
+    counts = windows.agg(F.sum("searches").alias("searches")).select(F.timestamp_millis("ms").alias("window_start"), "term", "searches")
+    best = top_k_per_group(counts, ["window_start"], (("searches", "desc"), ("term", "asc")), k)
+    return best.select("window_start", "rank", "term", "searches")
+
+
+def traffic_report(log_lines: DataFrame, index: RangeIndex) -> DataFrame:
+    """``day, province, hits, visitors, bytes`` for each day and province, with totals over either and both as NULL.
+
+    Visitors are different addresses.  Lines without a time are left out; what is no number of bytes counts as 0.
+    """
+    fields = pipe_fields("value")
+    sent = F.when(F.size(fields) >= 8, _count(F.get(fields, F.size(fields) - 1)))
+    lines = with_ip_number(log_lines).select("ip_num", _date(line_millis()).alias("day"), F.coalesce(sent, F.lit(0)).alias("bytes"))
+    # First one row for each visitor and day, so that the totals need not go through all lines again.
+    visitors = lines.where("day IS NOT NULL").groupBy("day", "ip_num").agg(
+        F.count("*").alias("hits"), F.sum(F.col("bytes").cast("decimal(28,0)")).alias("bytes"))
+    located = range_join(visitors, "ip_num", index).select("day", label().alias("province"), "ip_num", "hits", "bytes")
+    return located.cube("day", "province").agg(
+        F.sum("hits").alias("hits"), F.count_distinct("ip_num").alias("visitors"), F.sum("bytes").cast("decimal(38,0)").alias("bytes"))
+
+
+def retention(log_lines: DataFrame) -> DataFrame:
+    """``first_day, days_later, visitors, share``: how many of the addresses first seen on a day come back later.
+
+    ``share`` is relative to all addresses first seen on that day.  Lines without a time or an address are left out.
+    """
+    seen = with_ip_number(log_lines).select("ip_num", _date(line_millis()).alias("day")).where("ip_num IS NOT NULL AND day IS NOT NULL").distinct()
+    first = F.min("day").over(Window.partitionBy("ip_num"))
+    counts = seen.select(first.alias("first_day"), "day").groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(
+        F.count("*").alias("visitors"))
+    everyone = F.max("visitors").over(Window.partitionBy("first_day"))  # nobody comes back without having come
+    return counts.select("first_day", "days_later", "visitors", (F.col("visitors") / everyone).alias("share"))
+
+
 # Jobs over a folder of Parquet tables holding the raw lines.
 
 
@@ -140,3 +206,17 @@ def stored_log_from_tables(spark: SparkSession, folder: str, output: str | None
     target = output or scratch_path(spark, "access-log")
     index = rule_index(read_lines_table(spark, folder, RULE_TABLE))
     return store_log(read_lines_table(spark, folder, LOG_TABLE), index, f"{target}/lines", f"{target}/rejected")[0]
+
+
+def retention_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """How many client addresses come back, by their first day."""
+    return retention(read_lines_table(spark, folder, LOG_TABLE))
+
+
+def traffic_report_from_tables(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The traffic report in catalog table ``table``, whose rows it replaces; a new one of its own if none is named."""
+    name = table or f"traffic_report_{uuid.uuid4().hex[:12]}"
+    create_table(spark, name, "day DATE, province STRING, hits BIGINT, visitors BIGINT, bytes DECIMAL(38,0)", if_not_exists=True)
+    index = rule_index(read_lines_table(spark, folder, RULE_TABLE))
+    replace_rows(traffic_report(read_lines_table(spark, folder, LOG_TABLE), index), name)
+    return spark.table(name)

@@ -7,6 +7,8 @@ same schemas from Parquet files (one or more files per micro-batch).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,10 @@ def kafka_records(
     starting_offsets: str = "earliest",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Records of the subscribed topics, from the earliest offset when none is stored.
+    """Records of the subscribed topics, from the earliest offset or from ``starting_offsets``.
 
-    Progress is kept in the query's checkpoint; ``group`` names the consumer
-    group used to read.
+    These count at a query's first start only; then its checkpoint keeps the progress.  ``group``
+    names the consumer group used to read.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -58,6 +60,14 @@ def kafka_records(
     return reader.load()
 
 
+def starting_offsets(positions: DataFrame) -> str:
+    """``topic, partition, offset`` rows as the Kafka source's ``startingOffsets``: one row for each topic partition."""
+    offsets: dict[str, dict[str, int]] = {}
+    for row in positions.collect():
+        offsets.setdefault(row.topic, {})[str(row.partition)] = row.offset
+    return json.dumps(offsets, sort_keys=True)
+
+
 def replay(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """A stream over Parquet files, ``files_per_batch`` files per micro-batch."""
     return (

@@ -6,8 +6,9 @@ replaces its own earlier output and the checkpoint records progress only after
 the write succeeded (at-least-once delivery, idempotent output).
 
 Running totals use a stateful aggregation in update mode: each batch writes
-only the keys whose totals changed, and readers take the latest total per key.
-That keeps per-batch output proportional to the batch, not to the state.
+only the keys whose totals changed, and readers take the latest total per key
+(see :mod:`loglens.sinks.changes`).  That keeps per-batch output proportional to
+the batch, not to the state, and what readers read to the number of keys.
 
 ``trigger`` is passed straight to ``DataStreamWriter.trigger``; the default is
 a 5-second processing-time trigger that runs until stopped.
@@ -25,22 +26,13 @@ from loglens.functions.text import tokens
 from loglens.operators.ranges import RangeIndex
 from loglens.plans import messages
 from loglens.plans.geo import locate_lines
+from loglens.sinks.changes import SNAPSHOT_EVERY, current_rows, is_finished, write_batch, write_changes
 
 FIVE_SECONDS = {"processingTime": "5 seconds"}
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def batch_folder(sink: str, batch_id: int) -> str:
-    sep = "" if sink.endswith("/") else "/"
-    return f"{sink}{sep}batch_id={batch_id}"
-
-
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
-
-
 def _start(stream: DataFrame, handler: BatchWriter, checkpoint: str, trigger: dict | None,
            output_mode: str = "append") -> StreamingQuery:
     return (
@@ -91,6 +83,20 @@ def latest_previews(spark: SparkSession, preview_sink: str) -> DataFrame:
     return written.join(last, ["batch_start", "batch_id"]).select("batch_start", "word", "count")
 
 
+SLOT_SECONDS = 600
+
+
+def _add_to_slots(counts: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """File a micro-batch's counts by time; returns all counts so far of the slots it touches."""
+    slotted = counts.withColumn("slot", F.floor(F.unix_seconds("batch_start") / SLOT_SECONDS))
+    slotted.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("slot", "batch_id").mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").parquet(folder)
+    touched = [f"{folder}/slot={row.slot}" for row in slotted.select("slot").distinct().collect()]
+    if not touched:
+        return counts
+    return counts.sparkSession.read.option("basePath", folder).schema(counts.schema).parquet(*touched)
+
+
 def start_socket_word_count(
     lines: DataFrame,
     sink: str,
@@ -105,7 +111,8 @@ def start_socket_word_count(
     Nothing carries over between intervals.  Each micro-batch's counts go to ``sink``; read them
     with :func:`interval_counts`.  For every interval that a micro-batch touches, up to ``preview``
     counts of all its lines so far are printed and, when ``preview_sink`` is given, written there
-    (see :func:`latest_previews`).
+    (see :func:`latest_previews`).  For this the counts are also filed by time, so that a micro-batch
+    reads those of its own intervals and their neighbours alone.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -113,9 +120,10 @@ def start_socket_word_count(
         try:
             write_batch(counts, sink, batch_id)
             if show or preview_sink:
-                touched = counts.select("batch_start").distinct()
-                so_far = interval_counts(batch.sparkSession, sink).join(touched, "batch_start", "left_semi")
-                head = preview_rows(so_far, preview).persist()
+                near = _add_to_slots(counts, f"{sink.rstrip('/')}/_by_time", batch_id)
+                so_far = near.join(counts.select("batch_start").distinct(), "batch_start", "left_semi")
+                totals = so_far.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
+                head = preview_rows(totals, preview).persist()
                 if show:
                     head.orderBy("batch_start", F.desc("count"), "word").show(max(head.count(), 1), truncate=False)
                 if preview_sink:
@@ -127,34 +135,35 @@ def start_socket_word_count(
     return _start(lines, handle, checkpoint, trigger)
 
 
+def start_changes(
+    table: DataFrame, keys: list[str], sink: str, checkpoint: str, trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
+    """Keep the rows of an aggregated stream in ``sink``, for :func:`loglens.sinks.changes.current_rows`."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, sink, batch_id, keys, snapshot_every)
+
+    return _start(table, handle, checkpoint, trigger, output_mode="update")
+
+
 def start_running_word_count(
-    lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
     """Running word count over everything received; changed totals per batch go to ``sink``."""
     counts = lines.select(F.explode(tokens("value")).alias("word")).groupBy("word").count()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
-
-    return _start(counts, handle, checkpoint, trigger, output_mode="update")
+    return start_changes(counts, ["word"], sink, checkpoint, trigger, snapshot_every)
 
 
 def latest_totals(spark: SparkSession, sink: str, key: str) -> DataFrame:
     """``key, count``: the most recent running total per key written to ``sink``."""
-    written = spark.read.parquet(sink)
-    return written.groupBy(key).agg(F.max_by("count", "batch_id").alias("count"))
+    return current_rows(spark, sink, [key]).select(key, "count")
 
 
 def start_province_hits(
     log_lines: DataFrame, index: RangeIndex, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running hits per province as log lines arrive; rules are static."""
+    """Running hits per province as log lines arrive; rules are those of the index, stored when it was built."""
     hits = locate_lines(log_lines, index).groupBy("province").count()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
-
-    return _start(hits, handle, checkpoint, trigger, output_mode="update")
+    return start_changes(hits, ["province"], sink, checkpoint, trigger)
 
 
 def start_located_lines(
@@ -227,6 +236,67 @@ def start_value_word_counts(
     return _start(records, handle, checkpoint, trigger)
 
 
+def start_latest_by_key(
+    records: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    topics: tuple[str, ...] | list[str] = messages.DEFAULT_TOPICS,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> StreamingQuery:
+    """Keep each key's latest record in ``sink``; read the table with :func:`latest_by_key`.
+
+    Deleted keys stay in the state, so that an older record which arrives later cannot bring one back.
+    """
+    return start_changes(messages.latest_records(messages.subscribed(records, topics)), ["key"], sink, checkpoint, trigger, snapshot_every)
+
+
+def latest_by_key(spark: SparkSession, sink: str) -> DataFrame:
+    """``key, value, partition, offset, timestamp`` of every key that was not deleted last."""
+    rows = current_rows(spark, sink, ["key"]).where(F.col("value").isNotNull())
+    return rows.select("key", "value", "partition", "offset", "timestamp")
+
+
+def start_group_echo(
+    records: DataFrame,
+    positions: DataFrame,
+    group: str,
+    sink: str,
+    progress: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    writer: BatchWriter | None = None,
+) -> StreamingQuery:
+    """Echo a consumer group's records from its ``positions`` on, and store how far it has come.
+
+    ``positions`` (see :func:`loglens.plans.messages.start_positions`) are written beside the output at the first
+    start, and a restart keeps to them.  Partitions without one are read from their first record.
+
+    A micro-batch stores its progress in ``progress`` only once its lines are written.  So a failure between the two
+    repeats lines but loses none.
+    """
+    spark = records.sparkSession
+    begun = f"{sink.rstrip('/')}/_positions"
+    if not is_finished(spark, begun):
+        positions.write.mode("overwrite").parquet(begun)
+    starts = spark.read.parquet(begun)
+    normal = writer or (lambda batch, batch_id: write_batch(messages.echo_lines(batch), sink, batch_id))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        due = messages.from_positions(batch, starts).persist()
+        try:
+            normal(due, batch_id)
+            reached = messages.progress(due, group)
+            if batch_id:
+                earlier = current_rows(spark, progress, messages.PROGRESS_KEYS, batch_id - 1)
+                reached = messages.furthest(reached, earlier)
+            write_changes(reached, progress, batch_id, messages.PROGRESS_KEYS)
+        finally:
+            due.unpersist()
+
+    return _start(records, handle, checkpoint, trigger)
+
+
 def run_to_end(query: StreamingQuery, timeout: float | None = None) -> None:
     """Wait for a query started with an ``availableNow`` trigger to finish."""
     query.awaitTermination(timeout)
@@ -269,3 +339,14 @@ def run_kafka_record_echo(
 
     records = kafka_records(spark, brokers, topics, group=group)
     return start_record_echo(records, sink, checkpoint, FIVE_SECONDS, topics=topics)
+
+
+def run_kafka_group_echo(
+    spark: SparkSession, brokers: str, positions: DataFrame, group: str, sink: str, progress: str, checkpoint: str
+) -> StreamingQuery:
+    """Entry point: take over consumer group ``group`` at its ``positions``, until stopped."""
+    from loglens.sources.streams import kafka_records, starting_offsets
+
+    topics = sorted(row.topic for row in positions.select("topic").distinct().collect())
+    records = kafka_records(spark, brokers, topics, group=group, starting_offsets=starting_offsets(positions))
+    return start_group_echo(records, positions, group, sink, progress, checkpoint, FIVE_SECONDS)

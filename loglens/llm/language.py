@@ -27,25 +27,29 @@ def letters(text: str) -> str:
     return _NO_LETTERS.sub(" ", text.lower()).strip()
 
 
-def learn_samples(docs: DataFrame, per_language: int = 96, chars: int = 1500, size: int = 32768) -> dict[str, bytes]:
+def learn_samples(docs: DataFrame, per_language: int = 96, pieces: int = 4, size: int = 32768) -> dict[str, bytes]:
     """Sample text of each language, at most ``size`` bytes, most frequent language first.
 
-    Takes the first ``chars`` characters of ``per_language`` documents chosen by a hash of their
-    id; only documents with a language and text that are not held out count.  The driver holds
-    ``per_language * chars`` characters a language.
+    ``per_language`` documents, chosen by a hash of their id, share the size equally.  Long ones give ``pieces``
+    pieces from their beginning to their end.  Only documents with a language and text that are not
+    held out count.  The driver holds ``size`` characters a language.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.length("text"))
+    share = size // per_language
+    length, piece = F.length("text"), share // pieces
+    starts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda k: F.floor(k * (length - piece) / max(pieces - 1, 1)).cast("int"))
+    spread = F.array_join(F.transform(starts, lambda start: F.substring("text", start + 1, F.lit(piece))), " ")
     chosen = (
-        known.select("doc_id", "lang", F.substring("text", 1, chars).alias("text"))
+        known.select("doc_id", "lang", F.when(length <= share, F.col("text")).otherwise(spread).alias("text"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_language)
     )
-    texts: dict[str, list[str]] = {}
+    texts: dict[str, list[bytes]] = {}
     for row in chosen.orderBy("lang", "rank").collect():
-        texts.setdefault(row.lang, []).append(letters(row.text))
+        texts.setdefault(row.lang, []).append(letters(row.text).encode()[:share - 1])
     frequent = sorted(texts, key=lambda lang: (-len(texts[lang]), lang))
-    return {lang: " ".join(texts[lang]).encode()[:size] for lang in frequent}
+    return {lang: b" ".join(texts[lang]) for lang in frequent}
 
 
 class Compressors:

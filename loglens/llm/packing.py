@@ -9,6 +9,7 @@ along the dimension that has most room.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES = {chr(b): b for b in _PRINTABLE} | {
     chr(256 + k): b for k, b in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
+#: A run of white space that the faster encoder may have no stack for.
+_LONG_BLANK = re.compile(r"(?<!\s)\s{10000}")
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -56,7 +59,7 @@ class Encoder:
         self._plain = tiktoken.Encoding(path, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        if any(token in text for token in self._special):
+        if any(token in text for token in self._special) or len(text) >= 10_000 and _LONG_BLANK.search(text):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self._plain.encode_ordinary(text)
@@ -124,7 +127,7 @@ def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), prompt
 
     A document is the ids of ``prompt`` (a column, if named; these bear no loss) and of
     ``text``, then the end id.  Every id lies in exactly one piece.  ``with_ids`` adds the ids
-    themselves.  Null texts count as empty and give the end id alone; repeated rows are packed
+    themselves.  Texts of any length are encoded whole.  Null texts count as empty and give the end id alone; repeated rows are packed
     each; an empty table gives no rows; other columns are ignored.
 
     Each task packs what it reads, so nothing is shuffled, and holds a bounded number of waiting

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import documents, hex_digest, join_words, whole_text
+from loglens.llm.texts import bind, documents, hex_digest, join_words, running, whole_text
 
 #: Kinds in the order that breaks ties, each with a pattern and what marks a text that may have it.
 #: A match can only start where its run of characters does or where the last match ended, which the
@@ -41,17 +41,20 @@ class Disclosure:
 
 def _matches(text: Column, pattern: Column) -> Column:
     """start, end (in characters) and value of the leftmost matches that do not overlap."""
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    before = F.transform(F.split(text, pattern), lambda piece: F.length(piece))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    pieces = F.transform(F.split(text, pattern), F.length)
+    # What lies before each match, and its value; the piece after the last match has none.
+    found = F.filter(F.arrays_zip(pieces.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value")), lambda m: m["value"].isNotNull())
 
-    def step(so_far: Column, value: Column) -> Column:
-        start = so_far["at"] + F.get(before, F.size(so_far["found"]))
-        end = start + F.length(value)
-        found = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(found)).alias("found"))
+    def placed(matches: Column) -> Column:
+        before = running(F.transform(matches, lambda m: m["gap"] + F.length(m["value"])))
 
-    return F.aggregate(values, none, step, lambda x: x["found"])
+        def span(match: Column, at: Column) -> Column:
+            start = at + match["gap"]
+            return F.struct(start.alias("start"), (start + F.length(match["value"])).alias("end"), match["value"].alias("value"))
+
+        return F.zip_with(matches, before, span)
+
+    return bind(found, placed)
 
 
 def _digits(value: Column) -> Column:
@@ -104,21 +107,33 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"\P{L}+"))
 
 
+def _wide(text: str) -> Column:
+    """A text with four bytes for each character, so that a place in it is found without reading up to there."""
+    return F.encode(text, "UTF-32")
+
+
+def _slice(wide: Column, start: Column, end: Column) -> Column:
+    return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+
+
 def mentions(docs: DataFrame, reach: int) -> DataFrame:
     """_row, _doc, entity and the text around it (whole words within ``reach`` characters).
 
     ``_row`` tells all rows apart, ``_doc`` is the same for repeated ones.
     """
-    start, end = F.col("at.start"), F.col("at.end")
-    first = F.greatest(start - reach, F.lit(0))
-    before = F.regexp_replace(F.substring(F.col("_text"), first + 1, start - first), r"^\p{L}+", "")
-    after = F.regexp_replace(F.substring(F.col("_text"), end + 1, F.lit(reach)), r"\p{L}+$", "")
-    entity = F.concat("at.kind", F.lit(":"), F.translate(F.lower("at.value"), " ()-", ""))
+    def mention(wide: Column, at: Column) -> Column:
+        first = F.greatest(at["start"] - reach, F.lit(0))
+        before = F.regexp_replace(_slice(wide, first, at["start"]), r"^\p{L}+", "")
+        after = F.regexp_replace(_slice(wide, at["end"], at["end"] + reach), r"\p{L}+$", "")
+        entity = F.concat(at["kind"], F.lit(":"), F.translate(F.lower(at["value"]), " ()-", ""))
+        return F.struct(entity.alias("entity"), F.lower(F.concat(before, F.lit(" "), after)).alias("around"))
+
+    # The surroundings are cut out first, so that a long text is not copied for each mention.
+    mentioned = bind(_wide("_text"), lambda wide: F.transform("_found", lambda at: mention(wide, at)))
     return (
         _rows(docs).where(F.size("_found") > 0)
-        .select(F.monotonically_increasing_id().alias("_row"), F.xxhash64("doc_id", "_text").alias("_doc"), "_text", "_found")
-        .select("_row", "_doc", "_text", F.explode("_found").alias("at"))
-        .select("_row", "_doc", entity.alias("entity"), F.lower(F.concat(before, F.lit(" "), after)).alias("around"))
+        .select(F.monotonically_increasing_id().alias("_row"), F.xxhash64("doc_id", "_text").alias("_doc"), F.explode(mentioned).alias("at"))
+        .select("_row", "_doc", "at.entity", "at.around")
     )
 
 
@@ -164,9 +179,10 @@ def revealing_words(docs: DataFrame, near: DataFrame, rule: Disclosure) -> DataF
 
 
 def find_private(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
-    """All columns of ``docs`` and ``private_spans``: start, kind, end, value by start and kind.
+    """``row``, a struct with all columns of ``docs``, and ``private_spans``: start, kind, end, value by start and kind.
 
-    Revealing words count in every document, whether or not it mentions the entity they reveal.
+    Revealing words count in every document, whether or not it mentions the entity they reveal.  Very long texts
+    are searched whole, in time that grows with their length.
     """
     near = mentions(docs, rule.reach).checkpoint()
     revealing = revealing_words(docs, near, rule).groupBy("word").agg(F.max("disclosure").alias("worst")).checkpoint()
@@ -182,14 +198,14 @@ def find_private(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     )
     # A word list for few documents goes to the texts; only longer ones bring the texts to it.
     by_row = F.broadcast(by_row) if by_row.count() <= 50_000 else by_row
-    rows = _rows(docs)
+    rows = _rows(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"))
     joined = rows.join(by_row, rows["doc_id"].eqNullSafe(by_row["_id"]) & (rows["_hash"] == by_row["_hash"]), "left")
 
     def named(kind: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(kind), F.lit(r")(?!\p{L})"))
         return F.when(F.length(kind) > 0, _spans(kind, _matches(F.col("_text"), pattern))).otherwise(F.array())
 
-    return joined.select(*[rows[c] for c in docs.columns], F.sort_array(
+    return joined.select("row", F.sort_array(
         F.concat("_found", named(GENERALISED), named(REMOVED))).alias("private_spans"))
 
 
@@ -208,7 +224,7 @@ def report(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)]
     base = F.filter(spans, lambda s: s["kind"] < len(PATTERNS))
     return find_private(docs.select("doc_id", "text"), rule).select(
-        "doc_id", *counts, hex_digest(listed(base)).alias("base_sha256"), listed(spans).alias("spans"))
+        "row.doc_id", *counts, hex_digest(listed(base)).alias("base_sha256"), listed(spans).alias("spans"))
 
 
 def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -217,18 +233,18 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     Columns stay as they are; texts without findings, null ones included, do not change.
     """
     signs = F.array(*[F.lit(f"[{kind.upper()}]") for kind in PATTERNS], F.lit("[WORD]"), F.lit(""))
-    text, none = F.col("text"), F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
-    def step(so_far: Column, span: Column) -> Column:
-        kept = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        replaced = F.concat(so_far["done"], kept, F.get(signs, span["kind"]))
-        return F.struct(F.when(span["start"] >= so_far["at"], replaced).otherwise(so_far["done"]).alias("done"),
-                        F.greatest(so_far["at"], span["end"]).alias("at"))
+    def clean(spans: Column) -> Column:
+        return bind(_wide("row.text"), lambda wide: bind(F.transform(spans, lambda s: s["end"]), lambda ends: replaced(spans, wide, ends)))
+
+    def replaced(spans: Column, wide: Column, ends: Column) -> Column:
+        pieces = F.zip_with(spans, running(ends, F.greatest), lambda s, at: F.when(
+            s["start"] >= at, F.concat(_slice(wide, at, s["start"]), F.get(signs, s["kind"]))))
+        return F.concat(F.array_join(pieces, ""), _slice(wide, F.array_max(ends), F.length("row.text")))
 
-    clean = F.aggregate("private_spans", none, step, lambda x: F.concat(
-        x["done"], F.substring(text, x["at"] + 1, F.length(text))))
+    text = F.when(F.size("private_spans") > 0, clean(F.col("private_spans"))).otherwise(F.col("row.text"))
     found = find_private(docs, rule)
-    return found.withColumn("text", F.when(F.size("private_spans") > 0, clean).otherwise(text)).select(*docs.columns)
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def private_data(spark: SparkSession, folder: str) -> DataFrame:

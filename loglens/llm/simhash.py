@@ -178,10 +178,10 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> D
     kept = first.where(F.col("first").isNotNull()).select("first._key").union(nameless.select("_key"))
     of_row = Window.partitionBy("_key").orderBy("doc_id")
     return (
-        docs.withColumn("_key", key).join(kept, "_key", "left_semi")
+        docs.select(F.struct(*docs.columns).alias("row"), "doc_id", key.alias("_key")).join(kept, "_key", "left_semi")
         .withColumn("_copy", F.row_number().over(of_row))
         .where((F.col("_copy") == 1) | F.col("doc_id").isNull())
-        .select(*docs.columns)
+        .select("row.*")
     )
 
 

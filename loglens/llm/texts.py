@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,27 @@ def bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def running(numbers: Column, add: Callable[[Column, Column], Column] = Column.__add__, block: int = 256) -> Column:
+    """For each number of an array, which must not be negative, the sum of those before it, or what else ``add`` gives.
+
+    Growing an array copies it each time, so results grow within blocks and then from block to block.
+    """
+    def grown(values: Column) -> Column:
+        none = F.struct(F.lit(0).alias("all"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(values, none, lambda so_far, n: F.struct(
+            add(so_far["all"], n).alias("all"), F.concat(so_far["before"], F.array(so_far["all"])).alias("before")))
+
+    def joined(blocks: Column) -> Column:
+        starts = grown(F.transform(blocks, lambda b: b["all"]))["before"]
+        return F.flatten(F.zip_with(blocks, starts, lambda b, start: F.transform(b["before"], lambda n: add(n, start))))
+
+    def cut(values: Column) -> Column:
+        count = F.ceil(F.size(values) / block).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), lambda i: grown(F.slice(values, i * block + 1, F.lit(block))))
+
+    return bind(numbers, lambda values: bind(cut(values), joined))
+
+
 def hex_digest(text: Column) -> Column:
     """SHA-256 of a string's UTF-8 bytes in lower-case hex."""
     return F.sha2(text.cast("binary"), 256)

@@ -26,6 +26,12 @@ def test_ids_are_those_of_the_tokenizer(tokenizer):
         assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u2003"])
+def test_long_runs_of_white_space(tokenizer, blank):
+    text = f"a{blank * 1_000_000}b" if blank != "\u2003" else f"a{blank * 100_000}b"
+    assert Encoder(default_tokenizer())(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_pieces_rebuild_every_document(spark, tokenizer):
     rng = random.Random(1)
     texts = [None, "", " ", "one two", "one two", "word " * 5000]

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -83,3 +84,22 @@ def test_a_name_used_throughout_long_documents_goes(spark):
     texts = sanitise(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(texts) == len(rows) and not any("Zorblatt" in r.text for r in texts)
     assert all(r.text == rows[-1][1] for r in texts if r.doc_id >= 10)
+
+
+def test_texts_full_of_personal_data(spark):
+    mails = [f"é{i % 7} a{i}@b{i}.org" for i in range(50_000)]
+    numbers = [f"{i} 10.0.{i % 256}.{i % 300}" for i in range(25_000)]
+    docs = spark.createDataFrame([(1, " ".join(mails), "kept", 5), (2, " ".join(numbers), None, 6)], SCHEMA)
+    started = time.monotonic()
+    found = {r.doc_id: r for r in report(docs).collect()}
+    clean = {r.doc_id: r for r in sanitise(docs).collect()}
+    assert time.monotonic() - started < 120
+    assert found[1].n_email == 50_000 and found[2].n_ip == sum(i % 300 < 256 for i in range(25_000))
+    assert clean[1].text == " ".join(f"é{i % 7} [EMAIL]" for i in range(50_000))
+    assert clean[2].text == " ".join(f"{i} [IP]" if i % 300 < 256 else n for i, n in enumerate(numbers))
+    assert [(r._hash, r.kind) for r in (clean[1], clean[2])] == [("kept", 5), (None, 6)]
+
+
+def test_overlapping_kinds_are_replaced_once(spark):
+    docs = spark.createDataFrame([(1, "call +49 123 4567 890 or 4111 1111 1111 1111!", None, 1), (2, "+4111111111111111", None, 1)], SCHEMA)
+    assert {r.doc_id: r.text for r in sanitise(docs).collect()} == {1: "call [PHONE] or [CARD]!", 2: "+4111111111111111"[:0] + "+[CARD]"}

@@ -100,3 +100,9 @@ def test_each_group_keeps_a_document_where_texts_share_an_id(spark):
     left = one_of_each_group(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, one), (1, two), (0, three), (0, three)])
+
+
+def test_extra_columns_keep_their_values(spark):
+    rows = [(1, "one text", "a", "b"), (2, "another one", None, "c"), (3, "another one", "d", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, _copy string")
+    assert sorted(map(tuple, one_of_each_group(docs).collect())) == rows[:2]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.texts import BLOCK_ROWS, WHITE_SPACE, bind, documents, join_words, split_words, whole_text
+from loglens.session import stored
 
 #: Common English insults.
 INSULTS = [
@@ -33,22 +34,21 @@ class Training:
     """``documents`` is the expected size of the sample that the linear model is fitted on."""
 
     documents: int = 10_000
-    features: int = 1 << 16
+    features: int = 1 << 18
     regularisation: float = 0.01
-    iterations: int = 15
+    iterations: int = 40
 
 
-def _letters(text: Column) -> Column:
-    """The words of a text in lower case."""
-    return split_words(F.lower(text), r"[^\p{L}]+")
+def _vote(bad: Column, good: Column) -> Column:
+    return F.when(bad, BAD).when(good, GOOD).otherwise(ABSTAIN)
 
 
 def _with_stems(words: Column) -> Column:
-    """The words and their stems, which end in a hyphen."""
+    """The different words and their stems, which end in a hyphen."""
     def stems(length: int) -> Column:
         return F.transform(F.filter(words, lambda w: F.length(w) > length), lambda w: F.concat(F.left(w, F.lit(length)), F.lit("-")))
 
-    return F.concat(words, stems(5), stems(7))
+    return F.array_distinct(F.concat(words, stems(5), stems(7)))
 
 
 def _few(rows: DataFrame) -> DataFrame:
@@ -56,33 +56,20 @@ def _few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BLOCK_ROWS else rows
 
 
-def _holders(docs: DataFrame, telling: DataFrame) -> DataFrame:
-    """_hash of every text that holds one of the ``telling`` words or stems."""
-    words = docs.select(F.xxhash64(whole_text("text")).alias("_hash"), _letters(whole_text("text")).alias("_letters"))
-    return join_words(words.select("_hash", F.explode(_with_stems(F.col("_letters"))).alias("word")), telling, "word").select("_hash").distinct()
+def profiles(docs: DataFrame) -> DataFrame:
+    """Adds ``profile``, all that the labellers and the scorer need to know of a text.
 
-
-def votes(docs: DataFrame, telling: DataFrame | None = None) -> DataFrame:
-    """Adds ``votes``, an array with one vote of each labeller, and ``words``, what the scorer sees.
-
-    The labellers look for insults, for words or stems in the column ``word`` of ``telling``, however many
-    these are, for symbols, capitals and repetition.
-
-    ``words`` holds the text's words in lower case, their stems, so that an inflected word is known by
-    others, and some that stand for the text's shape and the votes.
+    ``hash`` is the same for equal texts, ``letters`` holds the different words in lower case, ``levels`` words that
+    stand for the text's shape, and ``votes`` the votes of the labellers that look for insults, symbols, capitals
+    and repetition.  This is the only step that reads texts.
     """
     text = whole_text("text")
 
     def share(part: Column, of: Column) -> Column:
         return part / F.greatest(of, F.lit(1))
 
-    if telling is None:
-        told = docs.withColumn("_told", F.lit(False))
-    else:
-        holders = _few(_holders(docs, telling).checkpoint()).withColumn("_told", F.lit(True))
-        told = docs.withColumn("_hash", F.xxhash64(text)).join(holders, "_hash", "left")
-    shape = (
-        told.withColumn("_letters", _letters(text))
+    measured = (
+        docs.withColumn("_letters", F.array_distinct(split_words(F.lower(text), r"[^\p{L}]+")))
         .withColumn("_words", bind(split_words(text, WHITE_SPACE), lambda w: F.struct(
             F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct"))))
         .withColumn("_n", F.col("_words.n"))
@@ -92,24 +79,41 @@ def votes(docs: DataFrame, telling: DataFrame | None = None) -> DataFrame:
     )
     symbols, capitals, variety = F.col("_symbols"), F.col("_capitals"), F.col("_variety")
 
-    def vote(bad: Column, good: Column) -> Column:
-        return F.when(bad, BAD).when(good, GOOD).otherwise(ABSTAIN)
-
     def level(name: str, value: Column) -> Column:
         return F.concat(F.lit(name), F.coalesce(F.least(F.floor(value * 5), F.lit(5)), F.lit(-1)).cast("string"))
 
-    levels = F.array(level("symbols:", symbols), level("capitals:", capitals), level("variety:", variety))
     cast = F.array(
-        vote(F.arrays_overlap("_letters", F.array(*map(F.lit, INSULTS))), F.size("_letters") > 0),
-        vote(F.col("_told"), F.size("_letters") > 0),
-        vote(symbols > 0.5, symbols < 0.2),
-        vote(capitals > 0.5, capitals < 0.2),
-        vote(variety < 0.15, variety > 0.3),
+        _vote(F.arrays_overlap("_letters", F.array(*map(F.lit, INSULTS))), F.size("_letters") > 0),
+        _vote(symbols > 0.5, symbols < 0.2),
+        _vote(capitals > 0.5, capitals < 0.2),
+        _vote(variety < 0.15, variety > 0.3),
     )
-    flagged = F.transform(cast, lambda v, j: F.concat_ws(":", F.lit("labeller"), j, v))
-    return shape.withColumn("votes", cast).select(
-        *docs.columns, "votes", F.concat(_with_stems(F.col("_letters")), levels, flagged).alias("words"),
-        (F.size("_letters") == 0).alias("wordless"))
+    levels = F.array(level("symbols:", symbols), level("capitals:", capitals), level("variety:", variety))
+    return measured.select(*docs.columns, F.struct(
+        F.xxhash64(text).alias("hash"), F.col("_letters").alias("letters"), levels.alias("levels"), cast.alias("votes")).alias("profile"))
+
+
+def votes(profiled: DataFrame, telling: DataFrame | None = None) -> DataFrame:
+    """Puts in place of ``profile`` an array with one vote of each labeller, ``votes``, and ``words``, what the scorer sees.
+
+    The second labeller looks for words or stems in the column ``word`` of ``telling``, however many these are.
+
+    ``words`` holds the text's words in lower case, their stems, so that an inflected word is known by
+    others, and some that stand for the text's shape and the votes.
+    """
+    letters, others = F.col("profile.letters"), F.col("profile.votes")
+    if telling is None:
+        told = profiled.withColumn("_told", F.lit(False))
+    else:
+        words = profiled.select(F.col("profile.hash").alias("_hash"), F.explode(_with_stems(letters)).alias("word"))
+        holders = _few(join_words(words, telling, "word").select("_hash").distinct().checkpoint()).withColumn("_told", F.lit(True))
+        told = profiled.join(holders, F.col("profile.hash") == F.col("_hash"), "left")
+    cast = F.concat(F.slice(others, 1, 1), F.array(_vote(F.col("_told"), F.size(letters) > 0)), F.slice(others, 2, 3))
+    flagged = F.transform("votes", lambda v, j: F.concat_ws(":", F.lit("labeller"), j, v))
+    kept = [c for c in profiled.columns if c != "profile"]
+    return told.withColumn("votes", cast).select(
+        *kept, "votes", F.concat(_with_stems(letters), F.col("profile.levels"), flagged).alias("words"),
+        (F.size(letters) == 0).alias("wordless"))
 
 
 def posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -157,16 +161,15 @@ def _sample(docs: DataFrame, size: int, total: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < min(1.0, size / max(total, 1)) * 1_000_003)
 
 
-def telling_words(docs: DataFrame, reviews: DataFrame) -> DataFrame:
+def telling_words(profiled: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each ``word`` or stem that reviewed documents hold nearly always when they are bad.
 
     Counts all reviewed documents.
     """
     verdicts = _few(reviews.groupBy("doc_id").agg(F.max(F.col("bad").cast("int")).alias("bad")).checkpoint())
     return (
-        docs.select("doc_id", "text").join(verdicts, "doc_id")
-        .select("bad", _letters(whole_text("text")).alias("_letters"))
-        .select("bad", F.explode(F.array_distinct(_with_stems(F.col("_letters")))).alias("word"))
+        profiled.select("doc_id", "profile.letters").join(verdicts, "doc_id")
+        .select("bad", F.explode(_with_stems(F.col("letters"))).alias("word"))
         .groupBy("word").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
         .where((F.col("bad") >= 8) & (F.col("bad") >= 0.9 * F.col("n")))
         .select("word")
@@ -199,7 +202,8 @@ def fit(voted: DataFrame, reviews: DataFrame | None = None, training: Training =
         .select("words", either).select("words", "as.label", "as.weight").where("weight > 0.001")
     )
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=training.features, binary=True)
-    features = hashing.transform(examples).select("features", "label", "weight").checkpoint()
+    # The sample is small: a few partitions keep each iteration short.
+    features = hashing.transform(examples).select("features", "label", "weight").repartition(8).checkpoint()
     if features.select("label").distinct().count() < 2:
         return known, None
     model = LogisticRegression(
@@ -218,16 +222,24 @@ def score(docs: DataFrame, reviews: DataFrame | None = None, training: Training
     if it has no word, as null and empty texts do.  Repeated rows get equal scores; an empty table gives
     no rows.
     """
-    names = docs.columns
-    telling = telling_words(docs, reviews).checkpoint() if reviews is not None else None
-    voted = votes(docs.select(F.struct(*names).alias("row"), "doc_id", "text"), telling)
+    return _score(docs, docs.columns, reviews, training, threshold)
+
+
+def _score(docs: DataFrame, names: list[str], reviews: DataFrame | None, training: Training, threshold: float) -> DataFrame:
+    """``score`` with only the columns ``names`` of ``docs``."""
+    # Texts are read once: all later steps use their profiles, stored with the columns to return.
+    profiled = stored(profiles(docs.select(F.struct(*names).alias("row"), "doc_id", "text")).drop("text"), "profiles")
+    telling = telling_words(profiled, reviews).checkpoint() if reviews is not None else None
+    voted = votes(profiled, telling)
     known, model = fit(voted, reviews, training)
     by_votes = F.coalesce(F.element_at(known, F.concat(F.array(F.lit(ABSTAIN)), "votes")), F.lit(0.0))
     scored = voted.withColumn("bad_score", by_votes)
     if model is not None:
         scored = model.transform(scored).withColumn("bad_score", F.greatest("bad_score", vector_to_array("chances")[1]))
     rejected = (F.col("bad_score") > threshold) | F.col("wordless")
-    return scored.select(*[F.col("row")[c].alias(c) for c in names], "bad_score", rejected.alias("rejected"))
+    # A filter on the verdict stays above the explode, so that the model does not run once more for the filter.
+    judged = scored.select(F.explode(F.array(F.struct("row", "bad_score", rejected.alias("rejected")))).alias("judged"))
+    return judged.select(*[F.col("judged.row")[c].alias(c) for c in names], "judged.bad_score", "judged.rejected")
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,5 +250,4 @@ def reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score and verdict of every document."""
-    docs = documents(spark, folder).select("doc_id", "text")
-    return score(docs, reviews(spark, folder)).drop("text")
+    return _score(documents(spark, folder), ["doc_id"], reviews(spark, folder), Training(), 0.5)

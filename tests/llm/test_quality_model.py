@@ -1,6 +1,6 @@
 import random
 
-from loglens.llm.quality_model import ABSTAIN, BAD, GOOD, Training, posteriors, reviews, score, scored_documents, telling_words, votes
+from loglens.llm.quality_model import ABSTAIN, BAD, GOOD, Training, posteriors, profiles, reviews, score, scored_documents, telling_words, votes
 
 SCHEMA = "doc_id long, text string, votes string, words int"
 
@@ -39,10 +39,11 @@ def test_every_telling_word_counts_however_small_the_fitting_sample(spark):
     rows += [(100 + i, "the garden by the river", None, 1) for i in range(3000)]
     rows += [(5000 + i, f"the garden {letters(i)}q", None, 1) for i in range(1500)] + [(9000, "the garden", None, 1), (9001, None, None, 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
+    profiled = profiles(docs)
     verdicts = spark.createDataFrame([(r[0], r[0] < 100) for r in rows if r[0] < 5000], "doc_id long, bad boolean")
-    telling = telling_words(docs, verdicts)
+    telling = telling_words(profiled, verdicts)
     assert {r.word for r in telling.collect()} == {f"{letters(i)}q" for i in range(1500)}
-    cast = {r.doc_id: r.votes[1] for r in votes(docs, telling).collect()}
+    cast = {r.doc_id: r.votes[1] for r in votes(profiled, telling).collect()}
     assert all(cast[5000 + i] == BAD for i in range(1500))
     assert (cast[100], cast[9000], cast[9001]) == (GOOD, GOOD, ABSTAIN)
     found = score(docs, verdicts, Training(documents=100)).where("doc_id >= 5000 and doc_id < 9001")

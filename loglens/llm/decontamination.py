@@ -59,9 +59,9 @@ def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
         .select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "term"))
     )
-    return join_words(tokens, terms, "term").select(
+    return join_words(tokens, terms, "term", [
         "term", "doc_id", "text_hash", "position", first.alias("first"),
-        F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around"))
+        F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around")])
 
 
 def occurrences(docs: DataFrame, items: DataFrame, length: int = WINDOW, slack: int = 5) -> DataFrame:

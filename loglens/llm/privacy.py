@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import bind, documents, hex_digest, join_words, running, whole_text
+from loglens.llm.texts import bind, documents, hex_digest, is_small, join_words, running, whole_text
 
 #: Kinds in the order that breaks ties, each with a pattern and what marks a text that may have it.
 #: A match can only start where its run of characters does or where the last match ended, which the
@@ -197,7 +197,7 @@ def find_private(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
         .checkpoint()
     )
     # A word list for few documents goes to the texts; only longer ones bring the texts to it.
-    by_row = F.broadcast(by_row) if by_row.count() <= 50_000 else by_row
+    by_row = F.broadcast(by_row) if is_small(by_row) else by_row
     rows = _rows(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"))
     joined = rows.join(by_row, rows["doc_id"].eqNullSafe(by_row["_id"]) & (rows["_hash"] == by_row["_hash"]), "left")
 

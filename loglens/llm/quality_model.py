@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import BLOCK_ROWS, WHITE_SPACE, bind, documents, join_words, split_words, whole_text
+from loglens.llm.texts import WHITE_SPACE, bind, documents, is_small, join_words, split_words, whole_text
 from loglens.session import stored
 
 #: Common English insults.
@@ -52,8 +52,8 @@ def _with_stems(words: Column) -> Column:
 
 
 def _few(rows: DataFrame) -> DataFrame:
-    """``rows``, of a few numbers each, to be broadcast unless they are many."""
-    return F.broadcast(rows) if rows.count() <= BLOCK_ROWS else rows
+    """``rows``, to be broadcast unless they are many."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def profiles(docs: DataFrame) -> DataFrame:

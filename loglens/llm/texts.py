@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,11 @@ from loglens.session import checkpoint_root
 #: White space that separates words: space, and tab to carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-#: Rows of a word list that are broadcast at a time: some 50 MB.
-BLOCK_ROWS = 200_000
+#: Most bytes that are broadcast at a time.
+BROADCAST_BYTES = 48 << 20
+
+#: Tasks that share the occurrences of one word when they meet a long word list.
+SPREAD = 16
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,13 +78,22 @@ def hex_digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def join_words(rows: DataFrame, listed: DataFrame, on: str) -> DataFrame:
-    """``rows`` joined with a word list of any length, block by block, so that no broadcast is large.
+def is_small(rows: DataFrame) -> bool:
+    """Whether all values of ``rows`` fit into one broadcast.  They are computed for this, so store them before."""
+    each = F.octet_length(F.to_json(F.struct("*"))) + 64  # what a row takes besides its values
+    return (rows.agg(F.sum(each)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def join_words(rows: DataFrame, listed: DataFrame, on: str, keep: list[str | Column] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``rows`` (all by default, ``on`` always among them) joined with a word list of any length.
 
-    ``rows`` holds every word of the corpus and is never shuffled.  One block is the usual case.
+    ``rows`` holds every word of the corpus and is read once.  It is not shuffled unless the list is too long to
+    be broadcast; then the occurrences of each word are dealt to ``SPREAD`` tasks, so that no frequent word fills one.
     """
-    blocks = listed.count() // BLOCK_ROWS + 1
-    joined = [
-        rows.join(F.broadcast(listed.where(F.pmod(F.xxhash64(on), F.lit(blocks)) == k)), on) for k in range(blocks)
-    ]
-    return reduce(DataFrame.unionByName, joined)
+    keep = keep or rows.columns
+    added = [c for c in listed.columns if c != on]
+    if is_small(listed):
+        return rows.join(F.broadcast(listed), on).select(*keep, *added)
+    dealt = rows.select(*keep, F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int").alias("_deal"))
+    copies = listed.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return dealt.join(copies, [on, "_deal"]).select(*[c for c in dealt.columns if c != "_deal"], *added)

@@ -37,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root

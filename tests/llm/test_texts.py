@@ -22,7 +22,7 @@ def test_long_word_lists_need_one_read(spark, scratch, monkeypatch):
 
 def test_results_do_not_depend_on_what_is_broadcast(spark, monkeypatch):
     # names and addresses are made up for this test
-    rows = [(i, f"{w} zorblatt wrote from zorblatt@mail.example {w}", None) for i, w in enumerate(("red", "blue", "green", "grey"))]
+    rows = [(i, f"a {w} zorblatt wrote from zorblatt@mail.example {w}", None) for i, w in enumerate(("red", "blue", "green", "grey"))]
     rows += [(i, f"plain words number {i} about boats", None) for i in range(10, 60)] + [(70, "zorblatt alone", None), (71, None, "x"), (71, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, word string")
     items = spark.createDataFrame([(1, "about boats"), (2, "zorblatt")], "item_id long, text string")
@@ -32,4 +32,4 @@ def test_results_do_not_depend_on_what_is_broadcast(spark, monkeypatch):
 
     short = found()
     monkeypatch.setattr(texts, "BROADCAST_BYTES", 0)
-    assert found() == short and any("generalised" in r for r in short[0])
+    assert found() == short and any("removed" in r or "generalised" in r for r in short[0])

@@ -8,7 +8,7 @@ the entries that do.  Only for these are the parts summed, and only sums that re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,11 +26,15 @@ _LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class Search:
-    """``parts`` of a vector have lists of their own; ``block_bytes`` of queries are broadcast at a time."""
+    """``parts`` of a vector have lists of their own; ``block_bytes`` of queries are broadcast at a time.
+
+    A task holds about ``tile_scores`` scores of each part at once.
+    """
 
     k: int = 20
     parts: int = 2
     block_bytes: int = 8 << 20
+    tile_scores: int = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,8 @@ class Entries:
 
 
 NOTHING = Entries(*np.zeros((3, 0), np.int64))
+#: Takes entries from the parts' scores of a slice of the queries, given the rows' ids.
+Choice = Callable[[list[np.ndarray], np.ndarray, slice], Entries]
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -69,13 +75,24 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return filled
 
 
-def part_scores(queries: np.ndarray, rows: np.ndarray, parts: int) -> list[np.ndarray]:
-    """One matrix of exact inner products for each part, in the fastest type that holds all sums."""
+def _largest(vectors: np.ndarray) -> int:
+    return max(int(vectors.max(initial=0)), -int(vectors.min(initial=0)))
+
+
+def part_scores(queries: np.ndarray, rows: np.ndarray, parts: int, tile_scores: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Exact inner products of some queries at a time with all rows, one matrix for each part, after the first query's place.
+
+    They come in the fastest type that holds all sums.
+    """
     width = min(queries.shape[1], rows.shape[1])
-    largest = int(np.abs(queries.astype(float)).max(initial=0)) * int(np.abs(rows.astype(float)).max(initial=0)) * max(width, 1)
+    largest = _largest(queries) * _largest(rows) * max(width, 1)
     kind = next((t for bits, t in ((24, np.float32), (53, np.float64), (62, np.int64)) if largest < 1 << bits), object)
     cuts = np.array_split(np.arange(width), parts)
-    return [queries[:, cut].astype(kind) @ rows[:, cut].T.astype(kind) for cut in cuts]
+    columns = [rows[:, cut].T.astype(kind) for cut in cuts]
+    step = max(1, tile_scores // max(len(rows), 1))
+    for start in range(0, len(queries), step):
+        some = queries[start:start + step]
+        yield start, [some[:, cut].astype(kind) @ column for cut, column in zip(cuts, columns)]
 
 
 def _resolved(scores: list[np.ndarray], query: np.ndarray, row: np.ndarray, row_ids: np.ndarray) -> Entries:
@@ -106,17 +123,30 @@ def reaching(scores: list[np.ndarray], row_ids: np.ndarray, cutoffs: np.ndarray)
     return Entries(*(column[enough] for column in found.columns()))
 
 
-def _entries(vectors: DataFrame, block, k: int, choose: Callable[[list[np.ndarray], np.ndarray], Entries], parts: int) -> DataFrame:
-    """What ``choose`` takes from each task's rows: at most ``k`` entries for a query."""
+def chosen(batches: Iterable[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, search: Search, choose: Choice) -> Entries:
+    """At most ``k`` entries for a query, the best of what ``choose`` takes from each tile of scores."""
+    found = NOTHING
+    for batch in batches:
+        # Long vectors come in fewer rows at a time, so that their numbers take no more room than the scores.
+        longest = int(np.diff(batch["vector"].offsets.to_numpy()).max(initial=1))
+        height = max(1, search.tile_scores // longest)
+        for top in range(0, len(batch), height):
+            rows = batch.slice(top, height)
+            tiles = [found]
+            for start, scores in part_scores(queries, matrix(rows["vector"]), search.parts, search.tile_scores):
+                entries = choose(scores, rows["vec_id"].to_numpy(), slice(start, start + len(scores[0])))
+                entries = Entries(entries.query + start, entries.row, entries.score)
+                others = query_ids[entries.query] != entries.row
+                tiles.append(Entries(*(column[others] for column in entries.columns())).best(search.k))
+            found = Entries(*map(np.concatenate, zip(*(tile.columns() for tile in tiles)))).best(search.k)
+    return found
+
+
+def _entries(vectors: DataFrame, block, search: Search, choose: Choice) -> DataFrame:
+    """The chosen entries of each task's rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, queries = block.value
-        found = NOTHING
-        for batch in batches:
-            row_ids = batch["vec_id"].to_numpy()
-            scores = part_scores(queries, matrix(batch["vector"]), parts)
-            entries = choose(scores, row_ids)
-            others = query_ids[entries.query] != entries.row
-            found = found.joined(Entries(*(column[others] for column in entries.columns()))).best(k)
+        found = chosen(batches, query_ids, queries, search, choose)
         yield pa.RecordBatch.from_arrays(
             [pa.array(c) for c in (query_ids[found.query], found.row, found.score)], names=["query_id", "vec_id", "score"])
 
@@ -140,13 +170,13 @@ def best_matches(vectors: DataFrame, queries: DataFrame, search: Search = Search
         table = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow().combine_chunks()
         query_ids = table["vec_id"].to_numpy()
         block = context.broadcast((query_ids, matrix(pa.concat_arrays(table["vector"].chunks)) if len(table) else np.zeros((0, 0), np.int64)))
-        lists = _entries(vectors, block, k, lambda scores, ids: leading(scores, ids, k + 1), search.parts)
+        lists = _entries(vectors, block, search, lambda scores, ids, _: leading(scores, ids, k + 1))
         last = top_k_per_group(lists, ["query_id"], BEST_FIRST, k).where(F.col("rank") == k).select("query_id", "score").toArrow()
         places = {query: place for place, query in enumerate(query_ids.tolist())}
         cutoffs = np.full(len(query_ids), _LEAST)
         cutoffs[[places[q] for q in last["query_id"].to_pylist()]] = last["score"].to_numpy()
         safe = context.broadcast(cutoffs)
-        collected = _entries(vectors, block, k, lambda scores, ids, safe=safe: reaching(scores, ids, safe.value), search.parts)
+        collected = _entries(vectors, block, search, lambda scores, ids, some, safe=safe: reaching(scores, ids, safe.value[some]))
         results.append(top_k_per_group(collected, ["query_id"], BEST_FIRST, k).checkpoint())
         block.unpersist()
         safe.unpersist()

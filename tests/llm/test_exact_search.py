@@ -2,11 +2,14 @@
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm.exact_search import Search, best_matches, whole_numbers
+from loglens.llm.exact_search import Search, best_matches, chosen, leading, reaching, whole_numbers
 
 
 def expected(rows, k):
@@ -50,3 +53,23 @@ def test_few_rows_and_none(spark):
 def test_scores_beyond_64_bits_do_not_fail(spark):
     rows = [(i, [1e30 * (i + 1)] * 4, "x") for i in range(6)]
     assert {score for *_, score in run(spark, rows, Search(k=3))} == {2**63 - 1}
+
+
+def test_tiles_of_any_size_give_the_same(spark):
+    draw = random.Random(5)
+    rows = [(i, [draw.gauss(0, 1) for _ in range(6)], "x") for i in range(150)]
+    for tile_scores in (1, 40, 700):
+        assert run(spark, rows, Search(k=5, tile_scores=tile_scores)) == expected([r[:2] for r in rows], 5)
+
+
+@pytest.mark.parametrize("choose", [
+    lambda scores, ids, _: leading(scores, ids, 6), lambda scores, ids, some: reaching(scores, ids, np.full(3000, -10**6)[some])])
+def test_memory_does_not_grow_with_queries_times_rows(choose):
+    numbers = np.random.default_rng(1).integers(-50, 50, (3000, 8))
+    batch = pa.RecordBatch.from_pydict({"vec_id": np.arange(3000), "vector": pa.array(list(numbers))})
+    tracemalloc.start()
+    found = chosen([batch], np.arange(3000), numbers, Search(k=5, tile_scores=1 << 16), choose)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.query) == 5 * 3000
+    assert peak < 3000 * 3000 * 4 / 2  # half of one matrix of all scores

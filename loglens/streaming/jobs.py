@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,18 +83,41 @@ def latest_previews(spark: SparkSession, preview_sink: str) -> DataFrame:
     return written.join(last, ["batch_start", "batch_id"]).select("batch_start", "word", "count")
 
 
-SLOT_SECONDS = 600
+SLOT_SECONDS, WIDER, WIDTHS, FEW_SLOTS = 600, 16, 8, 32
 
 
 def _add_to_slots(counts: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """File a micro-batch's counts by time; returns all counts so far of the slots it touches."""
-    slotted = counts.withColumn("slot", F.floor(F.unix_seconds("batch_start") / SLOT_SECONDS))
-    slotted.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("slot", "batch_id").mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").parquet(folder)
-    touched = [f"{folder}/slot={row.slot}" for row in slotted.select("slot").distinct().collect()]
+    """File a micro-batch's counts by time; returns all counts so far of the slots it touches.
+
+    Slots have several widths, each ``WIDER`` times the one before.  A micro-batch takes the first width at which it
+    touches few slots.  So lines of many days at once make few files, and a live stream reads little beside its own time.
+    """
+    spark = counts.sparkSession
+    slot = F.floor(F.unix_seconds("batch_start") / SLOT_SECONDS)
+    touched = [row.slot for row in counts.select(slot.alias("slot")).where("slot IS NOT NULL").distinct().collect()]
     if not touched:
         return counts
-    return counts.sparkSession.read.option("basePath", folder).schema(counts.schema).parquet(*touched)
+    by_width = [sorted({number // WIDER**width for number in touched}) for width in range(WIDTHS)]
+    own = next((width for width, slots in enumerate(by_width) if len(slots) <= FEW_SLOTS), WIDTHS - 1)
+    # One task for each slot, or several for a large one, so that no task writes a file into every slot.
+    slotted = counts.where("batch_start IS NOT NULL").withColumn("slot", F.floor(slot / WIDER**own)).hint("rebalance", "slot")
+    slotted.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("slot", "batch_id").mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").parquet(f"{folder}/width={own}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = [
+        name for width, slots in enumerate(by_width) if files.exists(path(f"{folder}/width={width}"))
+        for name in (f"{folder}/width={width}/slot={number}" for number in slots) if files.exists(path(name))
+    ]
+    return spark.read.option("basePath", folder).schema(counts.schema).parquet(*written)
+
+
+def _print_rows(rows: DataFrame, *order: Column | str) -> None:
+    """Print rows of any number in order; the driver holds those of one partition at a time."""
+    print("|".join(["", *rows.columns, ""]))
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in rows.columns]
+    for line in rows.orderBy(*order).select(F.concat_ws("|", F.lit(""), *cells, F.lit(""))).toLocalIterator():
+        print(line[0])
 
 
 def start_socket_word_count(
@@ -125,7 +148,7 @@ def start_socket_word_count(
                 totals = so_far.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
                 head = preview_rows(totals, preview).persist()
                 if show:
-                    head.orderBy("batch_start", F.desc("count"), "word").show(max(head.count(), 1), truncate=False)
+                    _print_rows(head, "batch_start", F.desc("count"), "word")
                 if preview_sink:
                     write_batch(head, preview_sink, batch_id)
                 head.unpersist()

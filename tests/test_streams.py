@@ -78,6 +78,22 @@ def test_interval_split_over_micro_batches(spark, scratch, capsys):
     assert len({line.split("|")[1] for line in capsys.readouterr().out.splitlines() if "|20" in line}) == 2
 
 
+def test_lines_of_many_days_make_few_files_and_live_lines_still_add_to_them(spark, scratch, capsys):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    days = [T0 + dt.timedelta(hours=i) for i in range(200)]
+    for name, times in (("old", days), ("live", [days[150], days[150]]), ("next", [days[150], days[151]])):
+        pq.write_table(pa.table({"arrived_at": pa.array(times, pa.timestamp("us", tz="UTC")), "value": ["a"] * len(times)}),
+                       os.path.join(src, f"{name}.parquet"))
+        time.sleep(0.05)
+    sink, cp, prev = (os.path.join(scratch, n) for n in ("sink", "cp", "preview"))
+    jobs.run_to_end(jobs.start_socket_word_count(replay(spark, src, SOCKET_LINE_SCHEMA), sink, cp, NOW, preview_sink=prev))
+    got = {r.batch_start.replace(tzinfo=None): r["count"] for r in jobs.latest_previews(spark, prev).collect()}
+    assert got == {day: 1 for day in days} | {days[150]: 4, days[151]: 2}
+    assert sum(name.endswith(".parquet") for *_, names in os.walk(os.path.join(sink, "_by_time")) for name in names) < 50
+    assert sum("|a|" in line for line in capsys.readouterr().out.splitlines()) == 200 + 1 + 2
+
+
 class Boom(RuntimeError):
     pass
 

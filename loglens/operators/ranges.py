@@ -36,6 +36,8 @@ MAX_SHIFT = 62
 CROWDED = 32
 #: Lengths are uneven if the shortest rules alone would have buckets this much narrower, in bits.
 UNEVEN_BITS = 5
+#: What a row takes in a broadcast hash table, beside its texts.  The table's memory doubles as it grows, so up to half is unused.
+HASHED_ROW_BYTES = 64
 
 
 class OverlappingRulesError(ValueError):
@@ -146,7 +148,7 @@ def build_range_index(
     for width, part in parts:
         count = sum(x.rules for x in part)
         touched = 2 * count + sum(x.span for x in part) / 2.0**width
-        size = touched * (48 + sum(x.text_bytes for x in part) / max(count, 1))
+        size = touched * 2 * (HASHED_ROW_BYTES + sum(x.text_bytes for x in part) / max(count, 1))
         own = ranged if len(parts) == 1 else ranged.where(bits.between(part[0].bits, part[-1].bits))
         tables.append(BucketTable(_buckets(own, width), width, size <= max_broadcast_bytes))
     return RangeIndex(ranged, tuple(tables), tuple(payload))

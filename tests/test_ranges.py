@@ -205,6 +205,14 @@ def test_locate_and_count_from_lines(spark):
     assert counts == {"A": 2, "B": 1, "": 1, UNKNOWN_LABEL: 3}
 
 
+def test_broadcast_bound_holds_for_the_hash_table(spark):
+    """One rule in 100,000 buckets: Spark's hash table for them takes 8.8 MB."""
+    rules = rules_df(spark, [(0, (100_000 << 10) - 1, "A")])
+    for bound, broadcast in ((8 << 20, False), (16 << 20, True)):
+        index = build_range_index(rules, shift=10, max_broadcast_bytes=bound)
+        assert [table.broadcast for table in index.tables] == [broadcast]
+
+
 def random_disjoint_rules(rng, count):
     """Made-up disjoint ranges with gaps, over a signed 64-bit span."""
     points = set()
